@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auditlake.functions.shipping import ship_by_value
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
 
@@ -92,3 +94,6 @@ def quantile_bin(position, n, k: int) -> Column:
     ceil_div = F.floor((num + den - 1).cast("decimal(38,0)") / den.cast("decimal(38,0)"))
     return F.when(den <= 0, F.lit(1)).otherwise(
         F.greatest(F.lit(1), ceil_div)).cast("int")
+
+
+ship_by_value(__name__)
