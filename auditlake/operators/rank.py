@@ -54,34 +54,68 @@ def global_row_number(df: DataFrame, order_by: list[Column], out: str = "row_no"
                   .drop("_mid", "_pid", "_local", "_off"))
 
 
-def running_total(df: DataFrame, order_by: list[Column], value: str, out: str,
-                  partitions: int | None = None) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over all rows up to and including this one
-    in the total order ``order_by``.
+def running_totals(df: DataFrame, order_by: list[Column], values: list[str],
+                   outs: list[str], partitions: int | None = None) -> DataFrame:
+    """Add ``outs[i]`` = sum of ``values[i]`` over all rows up to and including
+    this one in the total order ``order_by``.
 
-    Within a partition the running sum is a vectorised ``cumsum`` over Arrow
+    Within a partition the running sums are a vectorised ``cumsum`` over Arrow
     batches (``mapInPandas``); partition totals are prefix-summed on a table
     with one row per partition and added back.
     """
     ranged = _ranged(df, order_by, partitions).withColumn("_pid", F.spark_partition_id())
+    locals_ = [f"_local_{i}" for i in range(len(values))]
     schema = T.StructType(list(ranged.schema.fields)
-                          + [T.StructField("_local_sum", T.DoubleType())])
+                          + [T.StructField(c, T.DoubleType()) for c in locals_])
 
     def local_cumsum(batches):
-        carry = 0.0
+        carry = np.zeros(len(values))
         for pdf in batches:
-            v = pd.to_numeric(pdf[value], errors="coerce").fillna(0.0).to_numpy(dtype=float)
-            sums = np.cumsum(v) + carry
-            if len(sums):
-                carry = float(sums[-1])
-            pdf["_local_sum"] = sums
+            for i, v in enumerate(values):
+                x = pd.to_numeric(pdf[v], errors="coerce").fillna(0.0).to_numpy(dtype=float)
+                sums = np.cumsum(x) + carry[i]
+                if len(sums):
+                    carry[i] = float(sums[-1])
+                pdf[locals_[i]] = sums
             yield pdf
 
     local = ranged.mapInPandas(local_cumsum, schema)
-    totals = ranged.groupBy("_pid").agg(F.sum(F.col(value).cast("double")).alias("_t"))
-    return (local.join(_offsets(totals, "_t", "_base"), "_pid", "inner")
-                 .withColumn(out, F.col("_base") + F.col("_local_sum"))
-                 .drop("_pid", "_local_sum", "_base"))
+    totals = ranged.groupBy("_pid").agg(*[F.sum(F.col(v).cast("double")).alias(f"_t{i}")
+                                          for i, v in enumerate(values)])
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    bases = F.broadcast(totals.select("_pid", *[
+        F.coalesce(F.sum(f"_t{i}").over(w), F.lit(0.0)).alias(f"_b{i}")
+        for i in range(len(values))]))
+    out = local.join(bases, "_pid", "inner")
+    for i, o in enumerate(outs):
+        out = out.withColumn(o, F.col(f"_b{i}") + F.col(locals_[i]))
+    return out.drop("_pid", *locals_, *[f"_b{i}" for i in range(len(values))])
+
+
+def running_total(df: DataFrame, order_by: list[Column], value: str, out: str,
+                  partitions: int | None = None) -> DataFrame:
+    return running_totals(df, order_by, [value], [out], partitions)
+
+
+def grouped_running_totals(df: DataFrame, groups: list[str], order_by: list[Column],
+                           values: list[str], outs: list[str],
+                           partitions: int | None = None) -> DataFrame:
+    """Running sums of non-negative ``values`` restarted in every group.
+
+    Rows are summed in one table-wide order (groups first); each group's
+    start -- the smallest running sum before its own rows -- is a grouped
+    aggregate subtracted afterwards, so a large group is never one task.
+    """
+    order = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
+    tmp = [f"_g{i}" for i in range(len(values))]
+    summed = running_totals(df, order, values, tmp, partitions)
+    starts = summed.groupBy(*groups).agg(*[
+        F.min(F.col(t) - F.col(v).cast("double")).alias(f"_s{i}")
+        for i, (t, v) in enumerate(zip(tmp, values))])
+    out = summed.join(starts, groups, "inner")
+    for i, o in enumerate(outs):
+        out = out.withColumn(o, F.col(tmp[i]) - F.col(f"_s{i}"))
+    return out.drop(*tmp, *[f"_s{i}" for i in range(len(values))])
 
 
 def quantile_bin(position, n, k: int) -> Column:
