@@ -7,7 +7,7 @@ boundaries), sorted inside each partition, numbered locally, and shifted by
 the sizes of the partitions before them.  The offsets table has one row per
 partition -- a bound fixed by the partition count -- so broadcasting it is
 safe at any data size.  The sort key must be a total order (end it with a
-unique key) so that re-running a lost task reproduces the same numbers.
+unique key) so that the numbering is well defined.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlake.functions.shipping import ship_by_value
+from auditlake.session import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in 33 bits
 
@@ -30,8 +31,19 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order_by: list[Column], partitions: int | None) -> DataFrame:
+    """Range-partitioned, locally sorted rows, materialised once.
+
+    Range boundaries come from a sample whose outcome depends on the order in
+    which shuffled rows arrive, so two evaluations of the same plan may cut
+    the partitions differently.  The numbering and the per-partition sizes
+    must see the same cut: the sorted partitions are checkpointed to the
+    shared folder (fault tolerant, unlike a local checkpoint) and both are
+    computed from that copy.
+    """
     n = _partitions(df, partitions)
-    return df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(
+        eager=True)
 
 
 def _offsets(sizes: DataFrame, size_col: str, out: str) -> DataFrame:

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import keyed_uniform
@@ -127,16 +127,16 @@ def bootstrap_auc_difference(df: DataFrame, model_a: str, model_b: str,
                                            weight="w"), ["model"])
     obs = obs_auc.groupBy().pivot("model", [model_a, model_b]).agg(F.first("auc")).select(
         (F.col(f"`{model_a}`") - F.col(f"`{model_b}`")).alias("observed"))
-    # Two numbers: the observed difference and the replicate mean.
+    # The observed difference is one number from the unweighted rows.
     observed = obs.first()["observed"]
-    mean_d = diffs.agg(F.avg("d")).first()[0]
-    if observed is None or mean_d is None:
-        observed, mean_d = float("nan"), float("nan")
-    agg = diffs.agg(
+    observed = float("nan") if observed is None else observed
+    # Centre on the replicate mean: a window over the B replicate rows only.
+    centred = diffs.withColumn("_mean", F.avg("d").over(Window.partitionBy()))
+    agg = centred.agg(
         F.count(F.lit(1)).alias("replicates"), F.avg("d").alias("mean_diff"),
         F.percentile("d", [lo, hi]).alias("_q"),
-        F.avg(F.when(F.abs(F.col("d") - F.lit(mean_d)) >= abs(observed), 1.0).otherwise(0.0))
-        .alias("p_value"),
+        F.avg(F.when(F.abs(F.col("d") - F.col("_mean")) >= abs(observed), 1.0)
+              .otherwise(0.0)).alias("p_value"),
         F.avg(F.when(F.abs(F.col("d")) >= abs(observed), 1.0).otherwise(0.0))
         .alias("p_value_uncentred"))
     return agg.select(
