@@ -188,9 +188,10 @@ def label_skew_shards(df: DataFrame, key: str, label: str, n_shards: int = 5,
     class are dealt to shards in keyed-hash order by the drawn counts."""
     counts = {r[label]: r["n"] for r in
               df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    # A minimum above an even share cannot be met; fall back to the even share.
-    feasible = min(min_size, sum(counts.values()) // n_shards)
-    quotas = dirichlet_quotas(counts, n_shards, alpha, feasible, seed)
+    # A minimum near an even share is almost never met by skewed draws; on a
+    # small training set the minimum falls to half an even share.
+    feasible = min(min_size, max(1, sum(counts.values()) // (2 * n_shards)))
+    quotas = dirichlet_quotas(counts, n_shards, alpha, feasible, seed, max_retries=1000)
     bounds = {c: np.cumsum(q).tolist() for c, q in quotas.items()}
     keyed = df.withColumn("_u", keyed_uniform(key, seed, "dirichlet"))
     pos = splits.position_within(keyed, [label], [F.col("_u").asc(), F.col(key).asc()])
