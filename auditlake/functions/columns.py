@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 
-# Epoch as a wall-clock timestamp; differences against it are zone-free.
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch_ntz() -> Column:
+    """The epoch as a wall-clock timestamp; differences against it are zone-free."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c) -> Column:
@@ -29,7 +31,7 @@ def floor_days(end, start) -> Column:
 
 def epoch_micros(ts) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col(ts))
 
 
 _STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"

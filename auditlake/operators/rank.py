@@ -136,7 +136,7 @@ def quantile_bin(position, n, k: int) -> Column:
     and 1 when n = 1."""
     pos = F.col(position) if isinstance(position, str) else position
     num = (pos - 1) * k
-    den = F.col(n) - 1 if isinstance(n, str) else n - 1
+    den = F.col(n) - 1 if isinstance(n, str) else F.lit(n - 1)
     ceil_div = F.floor((num + den - 1).cast("decimal(38,0)") / den.cast("decimal(38,0)"))
     return F.when(den <= 0, F.lit(1)).otherwise(
         F.greatest(F.lit(1), ceil_div)).cast("int")

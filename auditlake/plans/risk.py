@@ -164,3 +164,93 @@ def metrics_document_export(spark, folder):
     return read_metric_document(spark, path)
 
 
+
+
+# DuckDB statements over the raw tables that state what some of these jobs
+# return; tests compare the jobs with them.
+MODEL_CONFUSION_MATRIX_SQL = """
+WITH d AS (SELECT DISTINCT * FROM risk_scores),
+cells AS (SELECT m.model, v.y, v.pred FROM (SELECT DISTINCT model FROM d) m,
+          (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) v(y, pred)),
+c AS (SELECT model, y, pred, COUNT(*) AS n FROM d GROUP BY 1, 2, 3),
+r AS (SELECT model, y, COUNT(*) AS n FROM d GROUP BY 1, 2)
+SELECT cells.model, cells.y, cells.pred, COALESCE(c.n, 0) AS n,
+       CASE WHEN r.n IS NULL THEN 0.0 ELSE COALESCE(c.n, 0) / r.n END AS row_share
+FROM cells LEFT JOIN c USING (model, y, pred) LEFT JOIN r USING (model, y)
+"""
+
+THRESHOLD_SWEEP_SQL = """
+WITH d AS (SELECT DISTINCT * FROM risk_scores),
+t AS (SELECT CAST(x AS DOUBLE) AS threshold
+      FROM (VALUES (0.30), (0.35), (0.40), (0.45), (0.50), (0.55), (0.60)) v(x)),
+a AS (SELECT d.model, t.threshold,
+             SUM(CASE WHEN d.p >= t.threshold THEN 1 ELSE 0 END) AS flagged,
+             SUM(CASE WHEN d.p >= t.threshold AND d.y = 1 THEN 1 ELSE 0 END) AS tp,
+             SUM(CASE WHEN d.y = 1 THEN 1 ELSE 0 END) AS pos
+      FROM d, t GROUP BY 1, 2)
+SELECT model, threshold, flagged,
+       CASE WHEN flagged = 0 THEN 0.0 ELSE tp / flagged END AS precision,
+       CASE WHEN pos = 0 THEN 0.0 ELSE tp / pos END AS recall,
+       CASE WHEN flagged + pos = 0 THEN 0.0 ELSE 2.0 * tp / (flagged + pos) END AS f1
+FROM a
+"""
+
+MODEL_BINARY_METRICS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM risk_scores),
+c AS (SELECT model,
+             SUM(CASE WHEN y = 1 AND pred = 1 THEN 1 ELSE 0 END) AS tp,
+             SUM(CASE WHEN y = 0 AND pred = 0 THEN 1 ELSE 0 END) AS tn,
+             SUM(CASE WHEN y = 0 AND pred = 1 THEN 1 ELSE 0 END) AS fp,
+             SUM(CASE WHEN y = 1 AND pred = 0 THEN 1 ELSE 0 END) AS fn
+      FROM d GROUP BY model),
+ranked AS (SELECT model, y,
+                  RANK() OVER (PARTITION BY model ORDER BY p)
+                  + (COUNT(*) OVER (PARTITION BY model, p) - 1) / 2.0 AS r
+           FROM d),
+auc AS (SELECT model, SUM(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS P,
+               SUM(CASE WHEN y = 1 THEN 0 ELSE 1 END) AS N,
+               SUM(CASE WHEN y = 1 THEN r ELSE 0 END) AS rsum
+        FROM ranked GROUP BY model),
+s AS (SELECT model, p, SUM(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS pos, COUNT(*) AS n
+      FROM d GROUP BY model, p),
+cum AS (SELECT model, pos,
+               SUM(pos) OVER (PARTITION BY model ORDER BY p DESC) AS cpos,
+               SUM(n) OVER (PARTITION BY model ORDER BY p DESC) AS call
+        FROM s),
+ap AS (SELECT model, SUM(pos * 1.0 * cpos / call) AS apnum, SUM(pos) AS P FROM cum
+       GROUP BY model)
+SELECT c.model, c.tp, c.tn, c.fp, c.fn,
+       (c.tp + c.tn) * 1.0 / (c.tp + c.tn + c.fp + c.fn) AS accuracy,
+       ((CASE WHEN c.tp + c.fn = 0 THEN 0.0 ELSE c.tp * 1.0 / (c.tp + c.fn) END)
+        + (CASE WHEN c.tn + c.fp = 0 THEN 0.0 ELSE c.tn * 1.0 / (c.tn + c.fp) END)) / 2
+         AS balanced_accuracy,
+       CASE WHEN c.tp + c.fp = 0 THEN 0.0 ELSE c.tp * 1.0 / (c.tp + c.fp) END AS precision,
+       CASE WHEN c.tp + c.fn = 0 THEN 0.0 ELSE c.tp * 1.0 / (c.tp + c.fn) END AS recall,
+       CASE WHEN c.tn + c.fp = 0 THEN 0.0 ELSE c.tn * 1.0 / (c.tn + c.fp) END AS specificity,
+       CASE WHEN c.tn + c.fn = 0 THEN 0.0 ELSE c.tn * 1.0 / (c.tn + c.fn) END AS npv,
+       CASE WHEN 2 * c.tp + c.fp + c.fn = 0 THEN 0.0
+            ELSE 2.0 * c.tp / (2 * c.tp + c.fp + c.fn) END AS f1,
+       CASE WHEN auc.P > 0 AND auc.N > 0
+            THEN (auc.rsum - auc.P * (auc.P + 1) / 2.0) / (auc.P * auc.N) END AS auc,
+       CASE WHEN ap.P > 0 THEN ap.apnum / ap.P END AS ap
+FROM c JOIN auc USING (model) JOIN ap USING (model)
+"""
+
+RISK_BAND_SCORING_SQL = """
+SELECT encounter_id, model, p,
+       CASE WHEN p >= 0.5 THEN 'Higher' ELSE 'Lower' END AS risk,
+       CASE WHEN GREATEST(p, 1 - p) > 0.80 THEN 'High' ELSE 'Moderate' END AS confidence
+FROM (SELECT DISTINCT * FROM risk_scores)
+"""
+
+MCNEMAR_MODEL_PAIRS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM risk_scores),
+j AS (SELECT a.model AS model_a, b.model AS model_b,
+             CASE WHEN a.pred = a.y AND b.pred <> b.y THEN 1 ELSE 0 END AS ob,
+             CASE WHEN a.pred <> a.y AND b.pred = b.y THEN 1 ELSE 0 END AS oc
+      FROM d a JOIN d b ON a.encounter_id = b.encounter_id AND a.model < b.model),
+s AS (SELECT model_a, model_b, COUNT(*) AS n, SUM(ob) AS b, SUM(oc) AS c FROM j GROUP BY 1, 2)
+SELECT model_a, model_b, n, b, c,
+       CASE WHEN b + c = 0 THEN 0.0 ELSE POWER(ABS(b - c) - 1, 2) / (b + c) END AS statistic
+FROM s
+"""

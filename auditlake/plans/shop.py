@@ -394,3 +394,60 @@ def distinct_persons_by_state_approx(spark: SparkSession, folder: str,
                                           "customer_state"), "customer_id", "inner")
     return joined.groupBy("customer_state").agg(
         F.approx_count_distinct("customer_unique_id", rsd).cast("long").alias("persons"))
+
+
+def delay_review_spearman(spark: SparkSession, folder: str) -> DataFrame:
+    """Spearman correlation of delivery delay and review score, with p-value."""
+    from auditlake.operators.stats import spearman
+    return spearman(fact_table(spark, folder), "delivery_delay_days", "review_score")
+
+
+# DuckDB statements over the raw tables (registered under their names) that
+# state what some shop jobs return; tests compare the jobs with them.
+ORDER_LINE_TOTALS_SQL = """
+SELECT order_id,
+       SUM(price) AS order_value,
+       SUM(freight_value) AS freight_value,
+       COUNT(*) AS n_items,
+       CASE WHEN SUM(price) > 0 THEN SUM(freight_value) / SUM(price) END AS freight_ratio
+FROM (SELECT DISTINCT * FROM order_lines)
+GROUP BY order_id
+"""
+
+ORDER_PAYMENT_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_payments),
+per_type AS (SELECT order_id, payment_type, COUNT(*) AS n FROM d GROUP BY 1, 2),
+best AS (
+  SELECT order_id, payment_type FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY n DESC, payment_type) AS rn
+    FROM per_type) WHERE rn = 1)
+SELECT d.order_id, best.payment_type, SUM(d.payment_value) AS payment_value,
+       MAX(d.payment_installments) AS payment_installments
+FROM d JOIN best USING (order_id)
+GROUP BY d.order_id, best.payment_type
+"""
+
+LATEST_REVIEW_PER_ORDER_SQL = """
+SELECT order_id, review_id, review_score, review_creation_date FROM (
+  SELECT *, ROW_NUMBER() OVER (
+      PARTITION BY order_id
+      ORDER BY review_creation_date DESC NULLS LAST, review_id ASC NULLS LAST,
+               review_score ASC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT order_id, review_id, review_score, review_creation_date
+        FROM order_reviews))
+WHERE rn = 1
+"""
+
+PERSON_ORDER_MULTIPLICITY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM shop_customers),
+o AS (SELECT order_id, MIN(customer_id) AS customer_id FROM shop_orders GROUP BY order_id),
+per_person AS (SELECT customer_unique_id, COUNT(DISTINCT customer_id) AS k FROM c GROUP BY 1)
+SELECT (SELECT COUNT(DISTINCT customer_id) FROM c) AS customer_records,
+       (SELECT COUNT(*) FROM per_person) AS persons,
+       (SELECT COUNT(DISTINCT customer_id) FROM c) / (SELECT COUNT(*) FROM per_person)
+         AS records_per_person,
+       (SELECT COUNT(*) FROM per_person WHERE k > 1) AS persons_with_several,
+       (SELECT COUNT(*) FROM o) AS orders,
+       (SELECT COUNT(*) FROM o WHERE customer_id NOT IN (SELECT customer_id FROM c))
+         AS orders_without_customer
+"""

@@ -221,3 +221,15 @@ def site_weighted_average(spark, folder, height: int = 32, width: int = 32):
     return images.weighted_average(updates, "n", "values")
 
 
+
+
+# DuckDB statement over the raw corpus table stating what xray_manifest returns.
+XRAY_MANIFEST_SQL = """
+WITH s AS (SELECT image_path, dataset, site,
+                  regexp_replace(string_split(image_path, '/')[-1], '\\.png$', '') AS stem
+           FROM xray_images),
+t AS (SELECT *, CASE WHEN strpos(stem, '_') > 0 THEN string_split(stem, '_')[-1] END AS tok
+      FROM s)
+SELECT image_path, CAST(tok AS INTEGER) AS label, dataset, site
+FROM t WHERE tok IN ('0', '1')
+"""
