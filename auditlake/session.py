@@ -28,11 +28,13 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "auditlake", extra: dict | None = None) -> SparkSession:
+                  app_name: str = "auditlake", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -76,3 +78,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root + "/rdd")
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    Cuts a long lineage before a result is read many times (model fits,
+    repeated scoring); the copy survives executor loss, unlike a cache.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
