@@ -451,3 +451,149 @@ SELECT (SELECT COUNT(DISTINCT customer_id) FROM c) AS customer_records,
        (SELECT COUNT(*) FROM o WHERE customer_id NOT IN (SELECT customer_id FROM c))
          AS orders_without_customer
 """
+
+
+# The delivered-order fact table as one DuckDB statement over the raw tables.
+SHOP_BUILD_MASTER_SQL = r"""
+WITH o AS (SELECT DISTINCT * FROM shop_orders),
+ids AS (SELECT order_id FROM o GROUP BY order_id HAVING COUNT(*) = 1),
+ts AS (
+  SELECT o.order_id, o.customer_id, o.order_status,
+    CASE WHEN regexp_full_match(order_purchase_timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS purchase,
+    CASE WHEN regexp_full_match(order_approved_at, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') END AS approved,
+    CASE WHEN regexp_full_match(order_delivered_customer_date,
+                                '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') END AS delivered,
+    CASE WHEN regexp_full_match(order_estimated_delivery_date,
+                                '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+         THEN try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') END AS estimated
+  FROM o JOIN ids USING (order_id)),
+d AS (SELECT * FROM ts WHERE purchase IS NOT NULL AND order_status = 'delivered'),
+l AS (SELECT DISTINCT * FROM order_lines),
+items AS (SELECT order_id, SUM(price) AS order_value, SUM(freight_value) AS freight_value,
+                 COUNT(*) AS n_items FROM l GROUP BY order_id),
+p AS (SELECT DISTINCT * FROM order_payments),
+pt AS (SELECT order_id, payment_type, COUNT(*) AS n FROM p GROUP BY 1, 2),
+ptop AS (SELECT order_id, payment_type FROM (
+           SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY n DESC, payment_type) rn
+           FROM pt) WHERE rn = 1),
+pays AS (SELECT p.order_id, ptop.payment_type, SUM(payment_value) AS payment_value,
+                MAX(payment_installments) AS payment_installments
+         FROM p JOIN ptop USING (order_id) GROUP BY 1, 2),
+r AS (SELECT order_id, review_score FROM (
+        SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY review_creation_date DESC
+               NULLS LAST, review_id NULLS LAST, review_score NULLS LAST) rn
+        FROM (SELECT DISTINCT order_id, review_id, review_score, review_creation_date
+              FROM order_reviews)) WHERE rn = 1),
+fl AS (SELECT order_id, product_id, seller_id FROM (
+         SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY order_item_id NULLS LAST,
+                product_id NULLS LAST, seller_id NULLS LAST) rn FROM l) WHERE rn = 1),
+prod AS (SELECT pr.product_id,
+                COALESCE(cn.product_category_name_english, pr.product_category_name, 'unknown')
+                  AS product_category_english,
+                pr.product_weight_g, pr.product_photos_qty
+         FROM (SELECT * FROM shop_products QUALIFY ROW_NUMBER() OVER
+                 (PARTITION BY product_id ORDER BY product_category_name) = 1) pr
+         LEFT JOIN (SELECT DISTINCT product_category_name, product_category_name_english
+                    FROM category_names) cn USING (product_category_name)),
+firsts AS (SELECT fl.order_id, COALESCE(prod.product_category_english, 'unknown')
+                    AS product_category_english, prod.product_weight_g,
+                  prod.product_photos_qty, s.seller_state
+           FROM fl LEFT JOIN prod USING (product_id)
+           LEFT JOIN (SELECT DISTINCT seller_id, seller_state FROM shop_sellers) s
+             USING (seller_id)),
+cust AS (SELECT DISTINCT customer_id, customer_unique_id, customer_state FROM shop_customers),
+m AS (
+  SELECT d.order_id, d.customer_id, cust.customer_unique_id,
+         d.purchase AS order_purchase_timestamp, d.delivered AS order_delivered_customer_date,
+         d.estimated AS order_estimated_delivery_date,
+         CAST(floor((epoch_us(d.delivered) - epoch_us(d.estimated)) / 86400000000.0) AS INTEGER)
+           AS delivery_delay_days,
+         CASE WHEN d.delivered IS NULL OR d.estimated IS NULL THEN NULL
+              WHEN floor((epoch_us(d.delivered) - epoch_us(d.estimated)) / 86400000000.0) > 0
+              THEN 1 ELSE 0 END AS is_late,
+         CAST(floor((epoch_us(d.delivered) - epoch_us(d.purchase)) / 86400000000.0) AS INTEGER)
+           AS days_to_deliver,
+         CAST(floor((epoch_us(d.approved) - epoch_us(d.purchase)) / 86400000000.0) AS INTEGER)
+           AS days_to_approve,
+         items.order_value, items.freight_value, items.n_items,
+         CASE WHEN items.order_value > 0 THEN items.freight_value / items.order_value END
+           AS freight_ratio,
+         pays.payment_type, pays.payment_value, pays.payment_installments, r.review_score,
+         firsts.product_category_english, firsts.product_weight_g, firsts.product_photos_qty,
+         firsts.seller_state, cust.customer_state,
+         month(d.purchase) AS purchase_month, isodow(d.purchase) - 1 AS purchase_dayofweek,
+         year(d.purchase) AS purchase_year
+  FROM d LEFT JOIN items USING (order_id) LEFT JOIN pays USING (order_id)
+  LEFT JOIN r USING (order_id) LEFT JOIN firsts USING (order_id)
+  LEFT JOIN cust USING (customer_id)
+  WHERE COALESCE(items.order_value, 0) >= 0.01)
+SELECT *,
+  CASE WHEN customer_state IS NULL THEN -1
+       ELSE DENSE_RANK() OVER (ORDER BY customer_state) - 1 END AS customer_state_encoded,
+  CASE WHEN seller_state IS NULL THEN -1
+       ELSE DENSE_RANK() OVER (ORDER BY seller_state) - 1 END AS seller_state_encoded,
+  CASE WHEN product_category_english IS NULL THEN -1
+       ELSE DENSE_RANK() OVER (ORDER BY product_category_english) - 1 END
+    AS product_category_encoded,
+  CASE WHEN payment_type IS NULL THEN -1
+       ELSE DENSE_RANK() OVER (ORDER BY payment_type) - 1 END AS payment_type_encoded
+FROM m
+"""
+
+
+def _segment_values_sql() -> str:
+    lookup = rfm.code_to_segment()
+    return ", ".join(f"('{code}', '{seg}')" for code, seg in sorted(lookup.items()))
+
+
+# RFM scores and segments in DuckDB over the fact-table statement: positions in
+# (value, person) order binned with max(1, ceil((r - 1) k / (n - 1))).
+SHOP_RFM_SEGMENTS_SQL = (
+    "WITH master AS (" + SHOP_BUILD_MASTER_SQL + """),
+per AS (SELECT customer_unique_id, MAX(order_purchase_timestamp) AS last_purchase,
+               COUNT(DISTINCT order_id) AS frequency,
+               CAST(SUM(CAST(order_value AS DECIMAL(38, 10))) AS DOUBLE) AS monetary
+        FROM master WHERE customer_unique_id IS NOT NULL GROUP BY 1),
+ref AS (SELECT MAX(order_purchase_timestamp) + INTERVAL 1 DAY AS ref
+        FROM master WHERE customer_unique_id IS NOT NULL),
+sc AS (SELECT per.*, CAST(floor((epoch_us(ref.ref) - epoch_us(last_purchase))
+                                / 86400000000.0) AS INTEGER) AS recency,
+              COUNT(*) OVER () AS n
+       FROM per, ref),
+rk AS (SELECT *, ROW_NUMBER() OVER (ORDER BY recency, customer_unique_id) AS rr,
+              ROW_NUMBER() OVER (ORDER BY frequency, customer_unique_id) AS rf,
+              ROW_NUMBER() OVER (ORDER BY COALESCE(monetary, 0), customer_unique_id) AS rm
+       FROM sc),
+b AS (SELECT *,
+        6 - CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, (5 * (rr - 1) + n - 2) // (n - 1)) END
+          AS r_score,
+        CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, (5 * (rf - 1) + n - 2) // (n - 1)) END
+          AS f_score,
+        CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, (5 * (rm - 1) + n - 2) // (n - 1)) END
+          AS m_score
+      FROM rk),
+seg(code, segment) AS (VALUES """ + _segment_values_sql() + """)
+SELECT customer_unique_id, last_purchase, recency, frequency, COALESCE(monetary, 0) AS monetary,
+       CAST(r_score AS INTEGER) AS r_score, CAST(f_score AS INTEGER) AS f_score,
+       CAST(m_score AS INTEGER) AS m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
+         AS rfm_code,
+       COALESCE(seg.segment, 'Other') AS segment
+FROM b LEFT JOIN seg
+  ON seg.code = CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
+""")
+
+SHOP_SEGMENT_SUMMARY_SQL = (
+    "WITH rfm AS (" + SHOP_RFM_SEGMENTS_SQL + """),
+per AS (SELECT segment, COUNT(*) AS customers,
+               ROUND(CAST(SUM(CAST(monetary AS DECIMAL(38, 10))) AS DOUBLE), 2) AS revenue,
+               ROUND(AVG(recency), 2) AS avg_recency, ROUND(AVG(frequency), 2) AS avg_frequency,
+               ROUND(AVG(monetary), 2) AS avg_monetary
+        FROM rfm GROUP BY segment)
+SELECT segment, customers, revenue, avg_recency, avg_frequency, avg_monetary,
+       ROUND(100.0 * revenue / SUM(revenue) OVER (), 2) AS revenue_pct
+FROM per
+""")
