@@ -63,15 +63,24 @@ def dedup(valid: DataFrame) -> DataFrame:
 
 
 def pixel_moments(col: str = "pixels") -> dict:
-    """n, mean, population variance, min and max of an int array column."""
+    """n, mean, population variance, min and max of an int array column.
+
+    Sums of values and of squares are exact integers (decimal), so the
+    variance (n * sum(x^2) - sum(x)^2) / n^2 has no cancellation error and
+    each array is read twice, not once per element.
+    """
     px = F.col(col)
-    n = F.size(px).cast("double")
-    total = F.aggregate(px, F.lit(0).cast("double"), lambda acc, x: acc + x.cast("double"))
-    mean = total / n
-    m2 = F.aggregate(px, F.lit(0).cast("double"),
-                     lambda acc, x: acc + (x.cast("double") - mean) * (x.cast("double") - mean))
-    return {"n": F.size(px).cast("long"), "mean": mean, "var": m2 / n,
-            "min": F.array_min(px), "max": F.array_max(px), "m2": m2, "sum": total}
+    n = F.size(px).cast("decimal(38,0)")
+    total = F.aggregate(px, F.lit(0).cast("decimal(38,0)"),
+                        lambda acc, x: acc + x.cast("decimal(38,0)"))
+    squares = F.aggregate(px, F.lit(0).cast("decimal(38,0)"),
+                          lambda acc, x: acc + x.cast("decimal(38,0)") * x.cast("decimal(38,0)"))
+    m2_times_n = n * squares - total * total
+    mean = total.cast("double") / n.cast("double")
+    return {"n": F.size(px).cast("long"), "mean": mean,
+            "var": (m2_times_n.cast("double") / (n * n).cast("double")),
+            "min": F.array_min(px), "max": F.array_max(px),
+            "m2": m2_times_n.cast("double") / n.cast("double"), "sum": total.cast("double")}
 
 
 def screen(df: DataFrame, min_var: float = 100.0, max_aspect: float = 3.0):
