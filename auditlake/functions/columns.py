@@ -88,3 +88,64 @@ def count_true(*conds) -> Column:
 def round_half_up(c, digits: int) -> Column:
     """Round half away from zero (Spark's ``round``) at the output boundary."""
     return F.round(col(c).cast("double"), digits)
+
+
+def log1p_cols(df, cols):
+    """Replace each of ``cols`` by log(1 + value): tail compression for counts."""
+    return df.withColumns({c: F.log1p(F.col(c).cast("double")) for c in cols})
+
+
+def clip(c, lo=None, hi=None) -> Column:
+    """Cap a column to [lo, hi]; null stays null (``least`` and ``greatest``
+    would skip the null and return the bound instead)."""
+    x = col(c)
+    out = x
+    if lo is not None:
+        out = F.when(out < F.lit(lo), F.lit(lo)).otherwise(out)
+    if hi is not None:
+        out = F.when(out > F.lit(hi), F.lit(hi)).otherwise(out)
+    return F.when(x.isNull(), F.lit(None)).otherwise(out)
+
+
+def cut_labels(edges, include_lowest: bool = False) -> list[str]:
+    """Interval names of right-closed bins, e.g. ``(-7, 0]``; with
+    ``include_lowest`` the first is closed on both sides."""
+    edges = list(edges)
+    return [f"{'[' if include_lowest and i == 0 else '('}{edges[i]:g}, {edges[i + 1]:g}]"
+            for i in range(len(edges) - 1)]
+
+
+def cut(c, edges, labels=None, include_lowest: bool = False) -> Column:
+    """Right-closed bins ``(e[i], e[i+1]]`` as labels; outside values are null.
+
+    With ``include_lowest`` the first bin also takes a value equal to the
+    lowest edge.  Without labels a bin is named by its interval
+    (:func:`cut_labels`).  ``Bucketizer`` bins are left-closed, hence this chain.
+    """
+    edges = list(edges)
+    if labels is None:
+        labels = cut_labels(edges, include_lowest)
+    if len(labels) != len(edges) - 1:
+        raise ValueError("cut needs one label per bin")
+    x = col(c)
+    out = None
+    for i, label in enumerate(labels):
+        lo, hi = edges[i], edges[i + 1]
+        inside = (x >= F.lit(lo)) if (include_lowest and i == 0) else (x > F.lit(lo))
+        cond = inside & (x <= F.lit(hi))
+        out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
+    return out
+
+
+#: Broad age bands of a decade ordinal ('[0-10)' is 0): upper ordinal, label.
+BROAD_AGE_BANDS = [(3, "Young (<40)"), (5, "Middle (40–60)"), (7, "Older (60–80)")]
+ELDERLY_BAND = "Elderly (80+)"
+
+
+def age_to_broad(ordinal) -> Column:
+    """Decade ordinal to a broad age band; null stays null."""
+    x = col(ordinal)
+    out = None
+    for upper, label in BROAD_AGE_BANDS:
+        out = F.when(x <= upper, label) if out is None else out.when(x <= upper, label)
+    return F.when(x.isNull(), F.lit(None)).otherwise(out.otherwise(ELDERLY_BAND))

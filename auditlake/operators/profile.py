@@ -157,3 +157,48 @@ def rule_counts(df: DataFrame, rules: dict) -> DataFrame:
         "rule", F.col("n_checked").cast("long"), F.col("violations").cast("long"),
         round_half_up(F.when(F.col("n_checked") > 0, 100.0 * F.col("violations")
                              / F.col("n_checked")).otherwise(0.0), 2).alias("pct"))
+
+
+def key_multiplicity(df: DataFrame, key: str) -> DataFrame:
+    """Rows, distinct entities, rows per entity (mean and largest) and how
+    many entities have one row or several; a null key is no entity."""
+    per = (df.filter(F.col(_q(key)).isNotNull())
+             .groupBy(F.col(_q(key))).agg(F.count(F.lit(1)).alias("_n")))
+    summary = per.agg(F.count(F.lit(1)).alias("entities"),
+                      F.count_if(F.col("_n") > 1).alias("with_several"),
+                      F.count_if(F.col("_n") == 1).alias("with_one"),
+                      F.max("_n").alias("most_rows"))
+    rows = df.agg(F.count(F.lit(1))).scalar()
+    return summary.select(
+        rows.cast("long").alias("rows"), F.col("entities").cast("long"),
+        F.when(F.col("entities") > 0, rows / F.col("entities")).cast("double")
+        .alias("rows_per_entity"),
+        F.coalesce("most_rows", F.lit(0)).cast("long").alias("most_rows"),
+        F.col("with_several").cast("long"), F.col("with_one").cast("long"),
+        round_half_up(F.when(F.col("entities") > 0, 100.0 * F.col("with_several")
+                             / F.col("entities")).otherwise(0.0), 2).alias("several_pct"))
+
+
+def check_schema(df: DataFrame | None, table: str, required: dict) -> list[str]:
+    """Required columns of ``table`` that ``df`` lacks (all of them when the
+    table is absent).  A table without a contract in ``required`` passes."""
+    wanted = required.get(table)
+    if wanted is None:
+        return []
+    if df is None:
+        return list(wanted)
+    have = set(df.columns)
+    return [c for c in wanted if c not in have]
+
+
+def schema_report(spark, tables: dict, required: dict) -> DataFrame:
+    """One row per table: present, column counts, missing required columns
+    and whether it passes.  Reads schemas only, never rows."""
+    rows = []
+    for name, df in tables.items():
+        missing = check_schema(df, name, required)
+        rows.append((name, df is not None, None if df is None else len(df.columns),
+                     len(required.get(name, [])), missing, not missing))
+    return spark.createDataFrame(
+        rows, "table_name string, present boolean, columns int, required_columns int, "
+              "missing_columns array<string>, passes boolean")

@@ -143,3 +143,22 @@ def quantile_bin(position, n, k: int) -> Column:
 
 
 ship_by_value(__name__)
+
+
+def top_k(df: DataFrame, order_by: list[Column], k: int, by=None,
+          out: str = "rank") -> DataFrame:
+    """The first ``k`` rows in the total order ``order_by``, overall or within
+    each group of ``by``, numbered 1..k in ``out``.
+
+    Overall this is ``orderBy(...).limit(k)``: every task keeps its own
+    first ``k`` rows and only those are merged.  Per group it is a
+    ``row_number`` filter, which Spark plans as a partial group limit before
+    the shuffle, so a group holding most rows still sends at most ``k`` rows
+    per task across the network.  ``order_by`` should be a total order, or
+    ties fall arbitrarily.
+    """
+    if not by:
+        ranked = df.orderBy(*order_by).limit(k)
+        return ranked.withColumn(out, F.row_number().over(Window.orderBy(*order_by)))
+    w = Window.partitionBy(*[F.col(c) for c in by]).orderBy(*order_by)
+    return df.withColumn(out, F.row_number().over(w)).filter(F.col(out) <= k)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import keyed_uniform
-from auditlake.operators.rank import global_row_number
+from auditlake.operators.rank import global_row_number, top_k
 
 
 def position_within(df: DataFrame, group_cols, order_by, out: str = "pos") -> DataFrame:
@@ -133,3 +133,14 @@ def shuffle_labels(df: DataFrame, key: str, label: str, seed: int = 42) -> DataF
                                 [F.col("_u").asc(), F.col(key).asc()], "_i")
     return (by_hash.join(by_key, "_i", "inner").drop(label, "_u", "_i")
                    .withColumnRenamed("_shuffled", label))
+
+
+def sample_n(df: DataFrame, key: str, n: int, by=None, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows without replacement (all rows of a smaller group),
+    overall or per group of ``by``.
+
+    Rows are ordered by a keyed uniform draw, so the sample depends only on
+    (seed, key), not on partitioning, and a retried task reproduces it.
+    """
+    drawn = df.withColumn("_u", keyed_uniform(key, seed, "sample"))
+    return top_k(drawn, [F.col("_u"), F.col(key)], n, by, "draw_order").drop("_u")

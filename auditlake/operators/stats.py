@@ -303,3 +303,22 @@ def box_stats(df: DataFrame, columns, by: str, k: float = 1.5) -> DataFrame:
     return out.join(outside, ["measure", by]).select(
         "measure", by, "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("n_outside").cast("long"))
+
+
+def value_counts(df: DataFrame, column: str, by=None, dropna: bool = True) -> DataFrame:
+    """Rows per value of ``column`` (per group of ``by``), each value's share
+    of its group and the group's imbalance ratio (largest over smallest
+    count).  With ``dropna`` a null value is not counted."""
+    keys = list(by or [])
+    rows = df.filter(F.col(column).isNotNull()) if dropna else df
+    counts = rows.groupBy(*keys, column).agg(F.count(F.lit(1)).alias("n"))
+    join_on = keys or ["_all"]
+    if not keys:
+        counts = counts.withColumn("_all", F.lit(1))
+    totals = counts.groupBy(*join_on).agg(F.sum("n").alias("_total"),
+                                          F.max("n").alias("_max"), F.min("n").alias("_min"))
+    return (counts.join(totals, join_on)
+                  .select(*keys, column, F.col("n").cast("long"),
+                          (F.col("n") / F.col("_total")).alias("share"),
+                          (F.col("_max") / F.col("_min")).alias("imbalance_ratio"))
+                  .orderBy(*keys, F.col("n").desc(), F.col(column).asc_nulls_last()))

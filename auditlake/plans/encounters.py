@@ -154,7 +154,8 @@ def age_ordinal(c: str = "age") -> F.Column:
     return F.when(lo != "", (lo.cast("int") / 10).cast("int"))
 
 
-def encounter_features(cohort_df: DataFrame) -> DataFrame:
+def encounter_features(cohort_df: DataFrame, keep=()) -> DataFrame:
+    """Model features per cohort patient; ``keep`` carries other cohort columns."""
     meds = [F.col(m) for m in MEDICATIONS]
     return cohort_df.select(
         "patient_nbr", age_ordinal().alias("age_ord"),
@@ -169,7 +170,7 @@ def encounter_features(cohort_df: DataFrame) -> DataFrame:
         F.when(F.col("change") == "Ch", 1).otherwise(0).cast("int").alias("change_flag"),
         F.when(F.col("diabetes_med") == "Yes", 1).otherwise(0).cast("int")
         .alias("diabetes_med_flag"),
-        "readmitted_binary")
+        "readmitted_binary", *keep)
 
 
 def with_groups(cohort_df: DataFrame) -> DataFrame:
@@ -296,3 +297,43 @@ def majority_baseline(spark: SparkSession, folder: str, seed: int = 42) -> DataF
     return split.filter(F.col("split") == "test").select(
         "patient_nbr", F.col("readmitted_binary").cast("int").alias("y"),
         majority.cast("int").alias("pred"))
+
+
+# ------------------------------------------------------ raw-table inventory
+
+def raw_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw encounter rows with exact copies of an encounter removed."""
+    return read_table(spark, folder, "encounters").dropDuplicates(["encounter_id"])
+
+
+def encounter_cardinality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw encounter column: type, distinct values, nulls, percent unique
+    and the three smallest values."""
+    from auditlake.operators import profile
+    return profile.schema_audit(raw_encounters(spark, folder), "encounters")
+
+
+def encounter_patient_multiplicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters, patients, encounters per patient and how many patients come
+    back: why rows cannot be split at random without leaking patients."""
+    from auditlake.operators import profile
+    return profile.key_multiplicity(raw_encounters(spark, folder), "patient_nbr")
+
+
+def readmitted_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounters per raw readmission class, with shares and the imbalance
+    ratio of the largest to the smallest class."""
+    return stats.value_counts(raw_encounters(spark, folder), "readmitted")
+
+
+#: Visit counts with long right tails, compressed by log(1 + x) for linear models.
+SKEWED_COUNTS = ["number_outpatient", "number_emergency", "number_inpatient", "total_visits"]
+
+
+def encounter_log_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort features with the skewed visit counts replaced by log(1 + x)."""
+    from auditlake.functions.columns import log1p_cols
+    table = encounter_features(cohort(spark, folder),
+                               keep=("number_outpatient", "number_emergency",
+                                     "number_inpatient"))
+    return log1p_cols(table, SKEWED_COUNTS)

@@ -82,6 +82,19 @@ def subgroup_metrics(spark, folder):
     return fairness.subgroup_metrics(scores(spark, folder), "race", 10)
 
 
+def age_band_subgroup_metrics(spark, folder, min_n: int = 10):
+    """Per model and broad age band of at least ``min_n`` scored encounters:
+    size, prevalence, F1, recall, precision and AUC.  The band comes from the
+    encounter's age (joined on the encounter id, never on row position)."""
+    from auditlake.functions.columns import age_to_broad
+    from auditlake.plans.encounters import age_ordinal, raw_encounters
+
+    ages = raw_encounters(spark, folder).select(
+        "encounter_id", age_to_broad(age_ordinal("age")).alias("age_band"))
+    return fairness.subgroup_metrics(scores(spark, folder).join(ages, "encounter_id", "left"),
+                                     "age_band", min_n).orderBy("model", "age_band")
+
+
 def recall_disparity_ratio(spark, folder):
     return fairness.recall_disparity(subgroup_metrics(spark, folder))
 

@@ -13,12 +13,14 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from auditlake.functions.columns import exact_sum, floor_days, round_half_up
 from auditlake.operators import commerce, profile, reports, rfm
 from auditlake.operators.rank import global_row_number, running_total
+from auditlake.operators.splits import sample_n
 from auditlake.session import run_folder
-from auditlake.sources import stage
+from auditlake.sources import files, stage
 from auditlake.sources.tables import (SHOP_TABLES, load_report, read_shop_tables, read_table,
                                       require_columns)
 
@@ -402,6 +404,62 @@ def delay_review_spearman(spark: SparkSession, folder: str) -> DataFrame:
     return spearman(fact_table(spark, folder), "delivery_delay_days", "review_score")
 
 
+# ------------------------------------------------------------ files and samples
+
+ORDER_DATE_COLUMNS = ["order_purchase_timestamp", "order_approved_at",
+                      "order_delivered_carrier_date", "order_delivered_customer_date",
+                      "order_estimated_delivery_date"]
+
+
+def shop_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the raw orders as CSV and read them back as a CSV consumer sees
+    them: the usual missing-value texts are null and the order dates are
+    parsed strictly into timestamps (an unparseable date is null)."""
+    orders = read_table(spark, folder, "shop_orders")
+    path = files.save_table(orders, run_folder(spark, "orders-csv"))
+    schema = T.StructType([T.StructField(f.name, T.TimestampNTZType())
+                           if f.name in ORDER_DATE_COLUMNS else f
+                           for f in orders.schema.fields])
+    return files.read_csv(spark, path, schema=schema, date_cols=ORDER_DATE_COLUMNS)
+
+
+def shop_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop table: present, rows, columns and the required columns it
+    lacks; a table passes when none are missing."""
+    from auditlake.sources.tables import SHOP_REQUIRED, try_read_table
+
+    tables = {t: try_read_table(spark, folder, t) for t in SHOP_TABLES}
+    report = profile.schema_report(spark, tables, SHOP_REQUIRED)
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(
+                  F.lit(name).alias("table_name"), F.col("rows").cast("long"))
+              for name, df in tables.items() if df is not None]
+    if not counts:
+        return report.withColumn("rows", F.lit(None).cast("long"))
+    rows = counts[0]
+    for c in counts[1:]:
+        rows = rows.unionByName(c)
+    return (report.join(rows, "table_name", "left")
+                  .select("table_name", "present", "rows", "columns", "required_columns",
+                          "missing_columns", "passes").orderBy("table_name"))
+
+
+def top_categories_per_state(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    return reports.top_categories_per_state(fact_table(spark, folder), k)
+
+
+def delay_band_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.delay_band_reviews(fact_table(spark, folder))
+
+
+def fact_sample_per_review_score(spark: SparkSession, folder: str, n: int = 100,
+                                 seed: int = 42) -> DataFrame:
+    """A reproducible sample of exactly ``n`` delivered orders per review
+    score (every order of a smaller class), for inspection and for fitting
+    on balanced classes."""
+    master = fact_table(spark, folder).filter(F.col("review_score").isNotNull())
+    return sample_n(master, "order_id", n, ["review_score"], seed)
+
+
 # DuckDB statements over the raw tables (registered under their names) that
 # state what some shop jobs return; tests compare the jobs with them.
 ORDER_LINE_TOTALS_SQL = """

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from auditlake.functions.columns import keyed_uniform
 from auditlake.operators import images, splits
 from auditlake.session import run_folder
+from auditlake.sources import files
 from auditlake.sources.tables import read_table, require_columns
 
 CORPUS_COLUMNS = ["image_path", "label", "site", "dataset", "height", "width", "channels",
@@ -107,8 +108,7 @@ def xray_stratified_split(spark, folder, seed: int = 42):
     """Per label, round(0.15 n) test and validation images; one output
     folder per split and site (partitioned Parquet)."""
     out = split_table(spark, folder, seed)
-    out.write.mode("overwrite").partitionBy("split", "site").parquet(
-        run_folder(spark, "xray-splits"))
+    files.write_splits(out, run_folder(spark, "xray-splits"), ("split", "site"))
     return out.select("image_path", "label", "split")
 
 
