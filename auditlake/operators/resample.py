@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from auditlake.functions.columns import keyed_uniform
 from auditlake.functions.shipping import ship_by_value
 from auditlake.operators.metrics import _div0, ranking_metrics, score_counts
+from auditlake.operators.rank import grouped_running_totals
+from auditlake.session import materialize
 
 
 def poisson_one(u) -> F.Column:
@@ -62,12 +64,36 @@ BOOT_METRICS = ["auc", "ap", "sensitivity", "specificity", "ppv", "f1", "balance
 
 
 def replicate_metrics(df: DataFrame, key: str, n_boot: int, seed: int = 42) -> DataFrame:
-    """Per (model, replicate): AUC, AP and the threshold metrics of ``pred``."""
+    """Per (model, replicate): AUC, AP and the threshold metrics of ``pred``.
+
+    The expanded rows are reduced once to weighted counts per (model,
+    replicate, score) -- positives, negatives and the flagged ones of each --
+    and that reduced table is written once; the confusion counts and the
+    running sums behind AUC and AP both start from it.
+    """
     rep = replicate_weights(df, key, n_boot, seed)
     groups = ["model", "b"]
-    thr = weighted_threshold_metrics(rep, groups)
-    rank = ranking_metrics(score_counts(rep, groups, weight="w"), groups)
-    return thr.join(rank, groups, "left")
+    w = F.col("w").cast("double")
+    pos = F.col("y") == 1
+    flagged = F.col("pred") == 1
+    per = materialize(rep.groupBy(*groups, F.col("p").alias("score")).agg(
+        F.sum(F.when(pos, w).otherwise(0.0)).alias("pos"),
+        F.sum(F.when(pos, 0.0).otherwise(w)).alias("neg"),
+        F.sum(F.when(pos & flagged, w).otherwise(0.0)).alias("_tp"),
+        F.sum(F.when(~pos & flagged, w).otherwise(0.0)).alias("_fp")), "bootstrap-counts")
+    sums = per.groupBy(*groups).agg(F.sum("_tp").alias("tp"), F.sum("_fp").alias("fp"),
+                                    F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    tp, fp = F.col("tp"), F.col("fp")
+    fn, tn = F.col("_p") - tp, F.col("_n") - fp
+    sens, spec = _div0(tp, tp + fn), _div0(tn, tn + fp)
+    thr = sums.select(*groups, sens.alias("sensitivity"), spec.alias("specificity"),
+                      _div0(tp, tp + fp).alias("ppv"),
+                      _div0(2 * tp, 2 * tp + fp + fn).alias("f1"),
+                      ((sens + spec) / 2).alias("balanced_accuracy"))
+    running = grouped_running_totals(per.drop("_tp", "_fp"), groups,
+                                     [F.col("score").desc()], ["pos", "neg"],
+                                     ["cum_pos", "cum_neg"])
+    return thr.join(ranking_metrics(running, groups), groups, "left")
 
 
 def _point(df: DataFrame) -> DataFrame:

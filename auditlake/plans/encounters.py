@@ -337,3 +337,28 @@ def encounter_log_features(spark: SparkSession, folder: str) -> DataFrame:
                                keep=("number_outpatient", "number_emergency",
                                      "number_inpatient"))
     return log1p_cols(table, SKEWED_COUNTS)
+
+
+# DuckDB statements over the raw tables that state what some of these jobs
+# return; tests compare the jobs with them.
+ENCOUNTER_PATIENT_MULTIPLICITY_SQL = """
+WITH e AS (SELECT DISTINCT ON (encounter_id) * FROM encounters),
+per AS (SELECT patient_nbr, COUNT(*) AS n FROM e WHERE patient_nbr IS NOT NULL GROUP BY 1),
+s AS (SELECT COUNT(*) AS entities, COUNT(*) FILTER (WHERE n > 1) AS with_several,
+             COUNT(*) FILTER (WHERE n = 1) AS with_one, MAX(n) AS most_rows FROM per)
+SELECT CAST((SELECT COUNT(*) FROM e) AS BIGINT) AS rows, CAST(entities AS BIGINT) AS entities,
+       CASE WHEN entities > 0 THEN (SELECT COUNT(*) FROM e) / entities END AS rows_per_entity,
+       CAST(COALESCE(most_rows, 0) AS BIGINT) AS most_rows,
+       CAST(with_several AS BIGINT) AS with_several, CAST(with_one AS BIGINT) AS with_one,
+       ROUND(CASE WHEN entities > 0 THEN 100.0 * with_several / entities ELSE 0 END, 2)
+         AS several_pct
+FROM s
+"""
+
+READMITTED_VALUE_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT ON (encounter_id) * FROM encounters),
+c AS (SELECT readmitted, COUNT(*) AS n FROM e WHERE readmitted IS NOT NULL GROUP BY 1)
+SELECT readmitted, CAST(n AS BIGINT) AS n, n / SUM(n) OVER () AS share,
+       MAX(n) OVER () / MIN(n) OVER () AS imbalance_ratio
+FROM c ORDER BY n DESC, readmitted
+"""

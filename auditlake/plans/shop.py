@@ -655,3 +655,45 @@ SELECT segment, customers, revenue, avg_recency, avg_frequency, avg_monetary,
        ROUND(100.0 * revenue / SUM(revenue) OVER (), 2) AS revenue_pct
 FROM per
 """)
+
+TOP_CATEGORIES_PER_STATE_SQL = (
+    "WITH master AS (" + SHOP_BUILD_MASTER_SQL + """),
+per AS (SELECT customer_state, product_category_english,
+               CAST(SUM(CAST(order_value AS DECIMAL(38, 10))) AS DOUBLE) AS rev,
+               COUNT(*) AS num_orders
+        FROM master
+        WHERE product_category_english IS NOT NULL AND customer_state IS NOT NULL
+        GROUP BY 1, 2),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY customer_state
+                                        ORDER BY rev DESC NULLS LAST,
+                                                 product_category_english) AS category_rank,
+                  SUM(rev) OVER (PARTITION BY customer_state) AS state_rev
+           FROM per)
+SELECT customer_state, CAST(category_rank AS INTEGER) AS category_rank,
+       product_category_english, ROUND(rev, 2) AS total_revenue,
+       CAST(num_orders AS BIGINT) AS num_orders,
+       ROUND(CASE WHEN state_rev <> 0 THEN 100.0 * rev / state_rev END, 2)
+         AS state_revenue_share_pct
+FROM ranked WHERE category_rank <= 3
+ORDER BY customer_state, category_rank
+""")
+
+DELAY_BAND_REVIEW_SCORES_SQL = (
+    "WITH master AS (" + SHOP_BUILD_MASTER_SQL + """),
+r AS (SELECT delivery_delay_days AS d, CAST(review_score AS DOUBLE) AS r,
+             CASE WHEN delivery_delay_days < -15 THEN -15
+                  WHEN delivery_delay_days > 30 THEN 30
+                  ELSE delivery_delay_days END AS c
+      FROM master WHERE delivery_delay_days IS NOT NULL AND review_score IS NOT NULL),
+b AS (SELECT CASE WHEN c >= -15 AND c <= -7 THEN '[-15, -7]'
+                  WHEN c > -7 AND c <= 0 THEN '(-7, 0]'
+                  WHEN c > 0 AND c <= 7 THEN '(0, 7]'
+                  WHEN c > 7 AND c <= 14 THEN '(7, 14]'
+                  WHEN c > 14 AND c <= 30 THEN '(14, 30]' END AS delay_band, d, r
+      FROM r)
+SELECT delay_band, CAST(COUNT(*) AS BIGINT) AS n, CAST(MIN(d) AS INTEGER) AS min_delay,
+       CAST(MAX(d) AS INTEGER) AS max_delay, ROUND(AVG(r), 4) AS mean_review,
+       quantile_cont(r, 0.25) AS q1_review, quantile_cont(r, 0.5) AS median_review,
+       quantile_cont(r, 0.75) AS q3_review
+FROM b GROUP BY delay_band
+""")
