@@ -68,13 +68,13 @@ def safe_div(num, den) -> Column:
         F.try_divide(col(num).cast("double"), col(den).cast("double"))).cast("double")
 
 
-def keyed_uniform(key, seed: int = 42, tag: str = "") -> Column:
-    """Uniform draw in [0, 1) that depends only on (seed, tag, key).
+def keyed_uniform(key, seed: int = 42, tag: str = "", *more) -> Column:
+    """Uniform draw in [0, 1) that depends only on (seed, tag, key, *more).
 
     Unlike ``rand(seed)`` it does not depend on partitioning or task order, so
     random splits are reproducible on any cluster layout and survive retries.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.lit(str(tag)), col(key))
+    h = F.xxhash64(F.lit(int(seed)), F.lit(str(tag)), col(key), *[col(m) for m in more])
     bits = F.shiftright(h, 11).bitwiseAND(F.lit((1 << 52) - 1))
     return (bits.cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
 

@@ -39,8 +39,7 @@ def replicate_weights(df: DataFrame, key: str, n_boot: int, seed: int = 42) -> D
     """Rows expanded to (replicate b, weight w) with w ~ Poisson(1) keyed on
     (seed, b, key); zero-weight rows are dropped."""
     exploded = df.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(n_boot))))
-    u = keyed_uniform(F.concat_ws("|", F.col("b").cast("string"), F.col(key).cast("string")),
-                      seed, "boot")
+    u = keyed_uniform("b", seed, "boot", key)
     return exploded.withColumn("w", poisson_one(u)).filter(F.col("w") > 0)
 
 
