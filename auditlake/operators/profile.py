@@ -67,45 +67,67 @@ def duplicate_summary(df: DataFrame, subset=None, pct_digits: int = 3) -> DataFr
 
 def schema_audit(df: DataFrame, table: str, n_samples: int = 3) -> DataFrame:
     """Per column: Spark type, distinct non-null values, nulls, percents and
-    the smallest distinct values as text.
+    the smallest distinct values as text (see :func:`schema_audit_tables`)."""
+    return schema_audit_tables({table: df}, n_samples)
 
-    One unpivot to (column, value-as-text) and one grouped aggregate on
-    (column, value) reduce the table to its distinct values; the per-column
-    figures and samples come from that reduced set.
+
+def schema_audit_tables(tables: dict, n_samples: int = 3) -> DataFrame:
+    """:func:`schema_audit` of several tables in one pass.
+
+    Every table is unpivoted to (table, column, value-as-text) and the union
+    is reduced by one grouped aggregate on (table, column, value); the
+    per-column figures and samples come from that reduced set, so the whole
+    audit is one set of shuffles however many tables it covers.
     """
-    fields = df.schema.fields
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("ci"), F.col(_q(f.name)).cast("string").alias("v"))
-        for i, f in enumerate(fields)])).alias("p")
-    rows = df.agg(F.count(F.lit(1))).scalar()
-    long = df.select(pairs).select("p.*")
-    per_value = long.groupBy("ci", "v").agg(F.count(F.lit(1)).alias("n"))
-    per_col = per_value.groupBy("ci").agg(
+    names = list(tables)
+    spark = tables[names[0]].sparkSession
+    longs, meta, counts = [], [], []
+    for ti, name in enumerate(names):
+        df = tables[name]
+        fields = df.schema.fields
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(i).alias("ci"), F.col(_q(f.name)).cast("string").alias("v"))
+            for i, f in enumerate(fields)])).alias("p")
+        longs.append(df.select(pairs).select(F.lit(ti).alias("ti"), "p.*"))
+        counts.append(df.agg(F.count(F.lit(1)).alias("n_rows"))
+                        .select(F.lit(ti).alias("ti"), "n_rows"))
+        meta += [(ti, name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
+    long, rows = longs[0], counts[0]
+    for part in longs[1:]:
+        long = long.unionByName(part)
+    for part in counts[1:]:
+        rows = rows.unionByName(part)
+    keys = ["ti", "ci"]
+    per_value = long.groupBy("ti", "ci", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy(*keys).agg(
         F.count_if(F.col("v").isNotNull()).alias("n_distinct"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_null"))
     # The k smallest values per column: a row_number filter, which Spark turns
     # into a per-partition group limit before the shuffle.
     first_k = (per_value.filter(F.col("v").isNotNull())
-               .withColumn("_rn", F.row_number().over(Window.partitionBy("ci").orderBy("v")))
+               .withColumn("_rn", F.row_number().over(
+                   Window.partitionBy(*keys).orderBy("v")))
                .filter(F.col("_rn") <= n_samples)
-               .groupBy("ci").agg(F.array_sort(F.collect_list("v")).alias("samples")))
-    per_col = per_col.join(first_k, "ci", "left")
-    meta = df.sparkSession.createDataFrame(
-        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "ci int, column_name string, dtype string")
-    return (meta.join(per_col, "ci", "left")
-                .withColumn("n_rows", rows)
-                .select(F.lit(table).alias("table_name"), "column_name", "dtype",
-                        F.col("n_rows").cast("long"),
-                        F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct"),
-                        F.coalesce("n_null", F.col("n_rows")).cast("long").alias("n_null"),
-                        round_half_up(F.when(F.col("n_rows") > 0, 100.0 * F.coalesce(
-                            "n_null", F.col("n_rows")) / F.col("n_rows")).otherwise(0.0), 2)
-                        .alias("null_pct"),
-                        round_half_up(F.when(F.col("n_rows") > 0, 100.0 * F.coalesce(
-                            "n_distinct", F.lit(0)) / F.col("n_rows")).otherwise(0.0), 2)
-                        .alias("unique_pct"),
-                        F.coalesce("samples", F.array().cast("array<string>")).alias("samples")))
+               .groupBy(*keys).agg(F.array_sort(F.collect_list("v")).alias("samples")))
+    per_col = per_col.join(first_k, keys, "left")
+    columns = spark.createDataFrame(
+        meta, "ti int, table_name string, ci int, column_name string, dtype string")
+    n_null = F.coalesce("n_null", F.col("n_rows"))
+    n_distinct = F.coalesce("n_distinct", F.lit(0))
+    return (columns.join(rows, "ti").join(per_col, keys, "left")
+                   .select("table_name", "column_name", "dtype",
+                           F.col("n_rows").cast("long"), n_distinct.cast("long")
+                           .alias("n_distinct"), n_null.cast("long").alias("n_null"),
+                           round_half_up(F.when(F.col("n_rows") > 0, 100.0 * n_null
+                                                / F.col("n_rows")).otherwise(0.0), 2)
+                           .alias("null_pct"),
+                           round_half_up(F.when(F.col("n_rows") > 0, 100.0 * n_distinct
+                                                / F.col("n_rows")).otherwise(0.0), 2)
+                           .alias("unique_pct"),
+                           F.coalesce("samples", F.array().cast("array<string>"))
+                           .alias("samples"),
+                           "ti", "ci")
+                   .orderBy("ti", "ci").drop("ti", "ci"))
 
 
 def missing_patterns(df: DataFrame, columns=None) -> DataFrame:

@@ -154,7 +154,7 @@ def _union(parts):
 
 
 def shop_schema_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return _union([profile.schema_audit(read_table(spark, folder, t), t) for t in SHOP_TABLES])
+    return profile.schema_audit_tables({t: read_table(spark, folder, t) for t in SHOP_TABLES})
 
 
 def shop_missing_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,3 +148,31 @@ def test_saved_run_reloads_and_reproduces_predictions(spark):
     model, stored = files.load_run(spark, files.save_run(pipe, preds, _scratch() + "/run"))
     again = model.transform(df).select("id", "prediction")
     assert stored.exceptAll(again).count() == 0 and stored.count() == 60
+
+
+def test_schema_audit_of_several_tables_matches_pandas(spark):
+    from auditlake.operators.profile import schema_audit, schema_audit_tables
+
+    a_rows = [(1, "x", None), (2, "y", 1.5), (2, None, 1.5), (3, "x", None), (10, "z", 0.25)]
+    a = spark.createDataFrame(a_rows, "id int, s string, f double")
+    b = spark.createDataFrame([(None,), (None,)], "n string")
+    empty = spark.createDataFrame([], "k long")
+    out = schema_audit_tables({"a": a, "b": b, "e": empty}).toPandas()
+    assert out[["table_name", "column_name"]].values.tolist() == [
+        ["a", "id"], ["a", "s"], ["a", "f"], ["b", "n"], ["e", "k"]]
+    for i, col in enumerate(["id", "s", "f"]):
+        values = [r[i] for r in a_rows]
+        row = out[(out.table_name == "a") & (out.column_name == col)].iloc[0]
+        texts = sorted({str(v) for v in values if v is not None})
+        assert row.n_rows == 5 and row.n_null == sum(v is None for v in values)
+        assert row.n_distinct == len(texts)
+        assert list(row.samples) == sorted(texts)[:3]
+    # Text order, not numeric order: "10" sorts before "2".
+    assert list(out[out.column_name == "id"].iloc[0].samples) == ["1", "10", "2"]
+    nb = out[out.table_name == "b"].iloc[0]
+    assert (nb.n_distinct, nb.n_null, nb.null_pct, list(nb.samples)) == (0, 2, 100.0, [])
+    ne = out[out.table_name == "e"].iloc[0]
+    assert (ne.n_rows, ne.n_distinct, ne.n_null, ne.null_pct) == (0, 0, 0, 0.0)
+    single = schema_audit(a, "a").toPandas()
+    pd.testing.assert_frame_equal(single.reset_index(drop=True),
+                                  out[out.table_name == "a"].reset_index(drop=True))
