@@ -66,8 +66,20 @@ def stage_orders(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, quarantine
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows once."""
+#: Tables whose rows are later aggregated per order: de-duplicated after
+#: clustering on the order key, so the later per-order work reuses that shuffle.
+ORDER_KEYED = ("order_lines", "order_payments", "order_reviews")
+
+
+def distinct_rows(df: DataFrame, cluster_by: str | None = None) -> DataFrame:
+    """Identical repeated rows once.
+
+    With ``cluster_by`` the rows are hash-partitioned on that column first;
+    the de-duplication needs no shuffle of its own then (equal rows share the
+    key), and later grouping or joining on the key reuses the partitioning.
+    """
+    if cluster_by is not None:
+        df = df.repartition(cluster_by)
     return df.dropDuplicates()
 
 
@@ -101,7 +113,8 @@ def stage_shop_tables(tables: dict) -> StageResult:
     report = _orders_report(tables["shop_orders"])
     for name in SHOP_REQUIRED:
         if name != "shop_orders":
-            staged[name] = distinct_rows(tables[name])
+            staged[name] = distinct_rows(tables[name],
+                                         "order_id" if name in ORDER_KEYED else None)
             report = report.unionByName(_table_report(name, tables[name]))
     return StageResult(staged, quarantine, report)
 
