@@ -64,6 +64,31 @@ def score_counts(df: DataFrame, groups, y: str = "y", p: str = "p",
                                   ["pos", "neg"], ["cum_pos", "cum_neg"])
 
 
+def ranking_sums() -> list[F.Column]:
+    """Per-group sums from :func:`score_counts` rows that AUC and AP need.
+
+    Both are linear in the rows once the group totals are factored out, so
+    one grouped aggregate suffices and the totals never join back:
+    AUC * P * N = P * N - sum(pos * cum_neg) + sum(pos * neg) / 2 and
+    AP * P = sum(pos * precision at the score).
+    """
+    pos, neg = F.col("pos"), F.col("neg")
+    cum_pos, cum_neg = F.col("cum_pos"), F.col("cum_neg")
+    return [F.sum(pos).alias("P"), F.sum(neg).alias("N"),
+            F.sum(pos * cum_neg).alias("_pos_cum_neg"),
+            F.sum(pos * neg).alias("_pos_neg"),
+            F.sum(F.when(pos > 0, pos * cum_pos / (cum_pos + cum_neg))).alias("_ap_num")]
+
+
+def ranking_from_sums() -> list[F.Column]:
+    """AUC and AP from the columns of :func:`ranking_sums`."""
+    P, N = F.col("P"), F.col("N")
+    auc = F.when((P > 0) & (N > 0),
+                 (P * N - F.col("_pos_cum_neg") + 0.5 * F.col("_pos_neg")) / (P * N))
+    ap = F.when(P > 0, F.coalesce(F.col("_ap_num"), F.lit(0.0)) / P)
+    return [auc.alias("auc"), ap.alias("ap")]
+
+
 def ranking_metrics(scores: DataFrame, groups) -> DataFrame:
     """AUC and AP per group from :func:`score_counts` output.
 
@@ -71,19 +96,7 @@ def ranking_metrics(scores: DataFrame, groups) -> DataFrame:
     when a class is absent.  AP = sum over distinct scores of (recall gain) x
     (precision at that score); null without positives.
     """
-    totals = scores.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    joined = scores.join(totals, list(groups))
-    below = F.col("N") - F.col("cum_neg")
-    agg = joined.groupBy(*groups).agg(
-        F.first("P").alias("P"), F.first("N").alias("N"),
-        F.sum(F.col("pos") * below + 0.5 * F.col("pos") * F.col("neg")).alias("_auc_num"),
-        F.sum(F.when(F.col("P") > 0, F.col("pos") / F.col("P")
-                     * F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))))
-        .alias("_ap"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0),
-                 F.col("_auc_num") / (F.col("P") * F.col("N")))
-    return agg.select(*groups, auc.alias("auc"),
-                      F.when(F.col("P") > 0, F.col("_ap")).alias("ap"))
+    return scores.groupBy(*groups).agg(*ranking_sums()).select(*groups, *ranking_from_sums())
 
 
 def binary_metrics(df: DataFrame, groups=("model",)) -> DataFrame:

@@ -109,25 +109,76 @@ def running_total(df: DataFrame, order_by: list[Column], value: str, out: str,
     return running_totals(df, order_by, [value], [out], partitions)
 
 
+def _same_as_previous(keys: pd.DataFrame, last: tuple | None) -> np.ndarray:
+    """Per row, whether its group key equals the row before it (nulls equal)."""
+    n = len(keys)
+    same = np.ones(n, dtype=bool)
+    for i, col in enumerate(keys.columns):
+        cur = keys[col]
+        prev = cur.shift(1)
+        if n:
+            prev.iloc[0] = None if last is None else last[i]
+        eq = (cur == prev) | (cur.isna() & prev.isna())
+        same &= eq.to_numpy(dtype=bool)
+    if n and last is None:
+        same[0] = False
+    return same
+
+
 def grouped_running_totals(df: DataFrame, groups: list[str], order_by: list[Column],
                            values: list[str], outs: list[str],
                            partitions: int | None = None) -> DataFrame:
-    """Running sums of non-negative ``values`` restarted in every group.
-
-    Rows are summed in one table-wide order (groups first); each group's
-    start -- the smallest running sum before its own rows -- is a grouped
-    aggregate subtracted afterwards, so a large group is never one task.
+    """Running sums of ``values`` restarted in every group, in ``order_by``.
+
+    Rows are range-partitioned in one table-wide order (groups first), so a
+    large group spans several tasks instead of one.  Each task sums its rows
+    restarting at every group change; a group continued from earlier tasks
+    then gets the totals it had there, from a table with one row per (task,
+    group) piece -- at most groups + partitions rows -- joined back (Spark
+    broadcasts it when it is small).  The locally summed rows are
+    checkpointed once so the pieces and the sums see the same partition cut.
     """
+    n = _partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
     order = [F.col(g).asc_nulls_first() for g in groups] + list(order_by)
-    tmp = [f"_g{i}" for i in range(len(values))]
-    summed = running_totals(df, order, values, tmp, partitions)
-    starts = summed.groupBy(*groups).agg(*[
-        F.min(F.col(t) - F.col(v).cast("double")).alias(f"_s{i}")
-        for i, (t, v) in enumerate(zip(tmp, values))])
-    out = summed.join(starts, groups, "inner")
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("_pid", F.spark_partition_id()))
+    locals_ = [f"_local_{i}" for i in range(len(values))]
+    schema = T.StructType(list(ranged.schema.fields)
+                          + [T.StructField(c, T.DoubleType()) for c in locals_])
+
+    def local_group_cumsum(batches):
+        last, carry = None, np.zeros(len(values))
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            same = _same_as_previous(pdf[groups], last)
+            segment = np.cumsum(~same)
+            continues = bool(same[0])
+            for i, v in enumerate(values):
+                x = pd.to_numeric(pdf[v], errors="coerce").fillna(0.0).to_numpy(dtype=float)
+                sums = pd.Series(x).groupby(segment).cumsum().to_numpy()
+                if continues:
+                    sums[segment == 0] += carry[i]
+                pdf[locals_[i]] = sums
+                carry[i] = float(sums[-1])
+            last = tuple(pdf[groups].iloc[-1])
+            yield pdf
+
+    local = ranged.mapInPandas(local_group_cumsum, schema).checkpoint(eager=True)
+    pieces = local.groupBy("_pid", *groups).agg(*[
+        F.sum(F.col(v).cast("double")).alias(f"_t{i}") for i, v in enumerate(values)])
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carries = pieces.select("_pid", *[F.col(g).alias(f"_k{j}") for j, g in enumerate(groups)],
+                            *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0.0))
+                              .alias(f"_c{i}") for i in range(len(values))])
+    cond = [local["_pid"] == carries["_pid"]] + [
+        local[g].eqNullSafe(carries[f"_k{j}"]) for j, g in enumerate(groups)]
+    out = local.join(carries, cond, "inner")
     for i, o in enumerate(outs):
-        out = out.withColumn(o, F.col(tmp[i]) - F.col(f"_s{i}"))
-    return out.drop(*tmp, *[f"_s{i}" for i in range(len(values))])
+        out = out.withColumn(o, F.col(f"_c{i}") + F.col(locals_[i]))
+    return out.select(*df.columns, *outs)
 
 
 def quantile_bin(position, n, k: int) -> Column:

@@ -2,10 +2,15 @@
 
 Bootstrap replicates are expressed as weights rather than copied rows: each
 (replicate, key) pair draws a Poisson(1) count from a keyed hash, so all
-models share the same resample of each key, every replicate is reproducible
-on any cluster layout, and a replicate's metrics are weighted aggregates.
-Rows are expanded by the replicate count once and immediately reduced to
-(model, replicate, score) weighted counts.
+models share the same resample of each key and every replicate is
+reproducible on any cluster layout.
+
+The scored rows are never multiplied by the replicate count.  They are
+range-partitioned once on (model, descending score); inside each task the
+rows' weights for all replicates form a (rows x replicates) matrix built in
+NumPy, whose column-wise running sums give every replicate's confusion counts
+and AUC / AP sums at once.  What crosses the network is the scored rows and
+tables of (task, model, replicate) partial sums -- not rows x replicates.
 """
 
 from __future__ import annotations
@@ -16,31 +21,57 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from auditlake.functions.columns import keyed_uniform
 from auditlake.functions.shipping import ship_by_value
-from auditlake.operators.metrics import _div0, ranking_metrics, score_counts
-from auditlake.operators.rank import grouped_running_totals
-from auditlake.session import materialize
+from auditlake.operators.metrics import _div0, ranking_from_sums, ranking_metrics, score_counts
+from auditlake.session import ensure_checkpoint_dir
 
 
-def poisson_one(u) -> F.Column:
-    """Poisson(1) draw by inverting its CDF at the uniform ``u``."""
-    cdf, term, expr = 0.0, math.exp(-1.0), None
-    for k in range(0, 16):
-        cdf += term
-        term /= (k + 1)
-        cond = u < cdf
-        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
-    return expr.otherwise(F.lit(16))
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def poisson_weights(key_hash, b) -> np.ndarray:
+    """Poisson(1) counts for (key hash, replicate) pairs, elementwise.
+
+    ``key_hash`` is the 64-bit hash of (seed, key); each replicate offsets it
+    by a multiple of the golden-ratio constant and a SplitMix64 finalizer
+    turns that into a uniform, which inverts the Poisson(1) CDF.  Arrays
+    broadcast, so a column of hashes against a row of replicates gives a
+    (keys x replicates) matrix.
+    """
+    with np.errstate(over="ignore"):
+        x = np.asarray(key_hash).astype(np.uint64) + np.asarray(b).astype(np.uint64) * _GOLDEN
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        x = x ^ (x >> np.uint64(31))
+    u = ((x >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
+    return np.searchsorted(_POISSON_CDF, u, side="right").astype(np.int64)
+
+
+# Poisson(1) CDF at 0..15; a uniform beyond the last value draws 16.
+_POISSON_CDF = np.cumsum([math.exp(-1.0) / math.factorial(k) for k in range(16)])
+
+
+def _key_hash(key: str, seed: int) -> F.Column:
+    return F.xxhash64(F.lit(int(seed)), F.lit("boot"), F.col(key))
+
+
+@F.pandas_udf(T.LongType())
+def _poisson_weight_udf(key_hash: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series(poisson_weights(key_hash.to_numpy(), b.to_numpy()))
 
 
 def replicate_weights(df: DataFrame, key: str, n_boot: int, seed: int = 42) -> DataFrame:
     """Rows expanded to (replicate b, weight w) with w ~ Poisson(1) keyed on
-    (seed, b, key); zero-weight rows are dropped."""
+    (seed, b, key); zero-weight rows are dropped.
+
+    The same weights that :func:`replicate_metrics` builds inside its tasks,
+    as rows -- for inspection and for checking the metrics by brute force.
+    """
     exploded = df.withColumn("b", F.explode(F.sequence(F.lit(1), F.lit(n_boot))))
-    u = keyed_uniform("b", seed, "boot", key)
-    return exploded.withColumn("w", poisson_one(u)).filter(F.col("w") > 0)
+    return exploded.withColumn("w", _poisson_weight_udf(_key_hash(key, seed), F.col("b"))) \
+        .filter(F.col("w") > 0)
 
 
 def weighted_threshold_metrics(df: DataFrame, groups) -> DataFrame:
@@ -62,37 +93,140 @@ def weighted_threshold_metrics(df: DataFrame, groups) -> DataFrame:
 BOOT_METRICS = ["auc", "ap", "sensitivity", "specificity", "ppv", "f1", "balanced_accuracy"]
 
 
-def replicate_metrics(df: DataFrame, key: str, n_boot: int, seed: int = 42) -> DataFrame:
+_SUMS = ["tp", "fp", "P", "N", "_pos_cum_neg", "_pos_neg", "_ap_num"]
+_CHUNK = 4096  # rows per weight matrix: 4096 x 1000 replicates x 8 bytes = 32 MB
+
+
+def _weight_chunks(pdf: pd.DataFrame, n_boot: int):
+    """(rows, positive-weight matrix, negative-weight matrix) per chunk."""
+    reps = np.arange(1, n_boot + 1, dtype=np.uint64)[None, :]
+    for lo in range(0, len(pdf), _CHUNK):
+        part = pdf.iloc[lo:lo + _CHUNK]
+        w = poisson_weights(part["_kh"].to_numpy()[:, None], reps).astype(np.float64)
+        y = (part["y"].to_numpy() == 1)[:, None]
+        yield part, w * y, w * ~y
+
+
+def _model_totals(n_boot: int):
+    """Per (task piece, model, replicate): summed positive and negative weights."""
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            for (pid, model), part in pdf.groupby(["_pid", "model"], sort=False, dropna=False):
+                tot = acc.setdefault((pid, model), [np.zeros(n_boot), np.zeros(n_boot)])
+                for _, pos_w, neg_w in _weight_chunks(part, n_boot):
+                    tot[0] += pos_w.sum(axis=0)
+                    tot[1] += neg_w.sum(axis=0)
+        b = np.arange(1, n_boot + 1, dtype=np.int32)
+        for (pid, model), (pos_t, neg_t) in acc.items():
+            yield pd.DataFrame({"_pid": pid, "model": model, "b": b,
+                                "t_pos": pos_t, "t_neg": neg_t})
+    return run
+
+
+def _replicate_sums(n_boot: int):
+    """Per (task piece, model): each replicate's confusion counts and AUC / AP
+    sums over the piece's rows, with running sums started from the weights
+    the same model has in earlier pieces."""
+    def run(rows: pd.DataFrame, carry: pd.DataFrame) -> pd.DataFrame:
+        cum_pos, cum_neg = np.zeros(n_boot), np.zeros(n_boot)
+        if len(carry):
+            idx = carry["b"].to_numpy() - 1
+            cum_pos[idx] = carry["c_pos"].to_numpy()
+            cum_neg[idx] = carry["c_neg"].to_numpy()
+        out = {k: np.zeros(n_boot) for k in _SUMS}
+        rows = rows.sort_values("p", ascending=False, na_position="last", kind="stable")
+        pend = None  # (score, positive weights, negative weights) of an open tie run
+
+        def close(run_pos, run_neg):
+            nonlocal cum_pos, cum_neg
+            cp = cum_pos + np.cumsum(run_pos, axis=0)
+            cn = cum_neg + np.cumsum(run_neg, axis=0)
+            out["_pos_cum_neg"] += (run_pos * cn).sum(axis=0)
+            out["_pos_neg"] += (run_pos * run_neg).sum(axis=0)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                prec = np.where(run_pos > 0, cp / (cp + cn), 0.0)
+            out["_ap_num"] += (run_pos * prec).sum(axis=0)
+            cum_pos, cum_neg = cp[-1], cn[-1]
+
+        for part, pos_w, neg_w in _weight_chunks(rows, n_boot):
+            flagged = (part["pred"].to_numpy() == 1)[:, None]
+            out["tp"] += (pos_w * flagged).sum(axis=0)
+            out["fp"] += (neg_w * flagged).sum(axis=0)
+            out["P"] += pos_w.sum(axis=0)
+            out["N"] += neg_w.sum(axis=0)
+            score = part["p"].to_numpy(dtype=float)
+            prev = np.r_[np.nan if pend is None else pend[0], score[:-1]]
+            new_run = ~((score == prev) | (np.isnan(score) & np.isnan(prev)))
+            if pend is None:
+                new_run[0] = True
+            starts = np.flatnonzero(new_run)
+            if not len(starts):  # the whole chunk continues the open run
+                pend = (pend[0], pend[1] + pos_w.sum(axis=0), pend[2] + neg_w.sum(axis=0))
+                continue
+            if pend is not None:
+                head = starts[0]
+                close((pend[1] + pos_w[:head].sum(axis=0))[None, :],
+                      (pend[2] + neg_w[:head].sum(axis=0))[None, :])
+            run_pos = np.add.reduceat(pos_w, starts, axis=0)
+            run_neg = np.add.reduceat(neg_w, starts, axis=0)
+            if len(starts) > 1:
+                close(run_pos[:-1], run_neg[:-1])
+            pend = (score[starts[-1]], run_pos[-1], run_neg[-1])
+        if pend is not None:
+            close(pend[1][None, :], pend[2][None, :])
+        model = rows["model"].iloc[0] if len(rows) else None
+        return pd.DataFrame({"model": model, "b": np.arange(1, n_boot + 1, dtype=np.int32),
+                             **out})
+    return run
+
+
+def replicate_metrics(df: DataFrame, key: str, n_boot: int, seed: int = 42,
+                      partitions: int | None = None) -> DataFrame:
     """Per (model, replicate): AUC, AP and the threshold metrics of ``pred``.
 
-    The expanded rows are reduced once to weighted counts per (model,
-    replicate, score) -- positives, negatives and the flagged ones of each --
-    and that reduced table is written once; the confusion counts and the
-    running sums behind AUC and AP both start from it.
+    1. The rows (model, key hash, y, p, pred) are range-partitioned on
+       (model, descending score) -- equal scores of a model share a task --
+       and written once below the shared folder, so both passes see one cut.
+    2. Each task piece sums every replicate's positive and negative weights;
+       a window over pieces (at most tasks x models x replicates rows) turns
+       them into the running totals each piece starts from.
+    3. Each piece is cogrouped with its starting totals and walked in score
+       order in chunks, closing one tie run at a time; the partial sums of
+       all pieces add up per (model, replicate).
+
+    Replicates that draw no rows of a model are absent for that model.
     """
-    rep = replicate_weights(df, key, n_boot, seed)
+    spark = df.sparkSession
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ensure_checkpoint_dir(spark)
+    rows = df.select("model", _key_hash(key, seed).alias("_kh"), F.col("y").cast("int"),
+                     F.col("p").cast("double"), F.col("pred").cast("int"))
+    cut = (rows.repartitionByRange(n, F.col("model").asc_nulls_first(),
+                                   F.col("p").desc_nulls_last())
+               .withColumn("_pid", F.spark_partition_id())
+               .checkpoint(eager=True))
+    totals = cut.mapInPandas(_model_totals(n_boot),
+                             "_pid int, model string, b int, t_pos double, t_neg double")
+    before = Window.partitionBy("model", "b").orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = totals.select("_pid", "model", "b",
+                          F.coalesce(F.sum("t_pos").over(before), F.lit(0.0)).alias("c_pos"),
+                          F.coalesce(F.sum("t_neg").over(before), F.lit(0.0)).alias("c_neg"))
+    schema = "model string, b int, " + ", ".join(f"{c} double" for c in _SUMS)
+    pieces = cut.groupBy("_pid", "model").cogroup(carry.groupBy("_pid", "model")) \
+        .applyInPandas(_replicate_sums(n_boot), schema)
     groups = ["model", "b"]
-    w = F.col("w").cast("double")
-    pos = F.col("y") == 1
-    flagged = F.col("pred") == 1
-    per = materialize(rep.groupBy(*groups, F.col("p").alias("score")).agg(
-        F.sum(F.when(pos, w).otherwise(0.0)).alias("pos"),
-        F.sum(F.when(pos, 0.0).otherwise(w)).alias("neg"),
-        F.sum(F.when(pos & flagged, w).otherwise(0.0)).alias("_tp"),
-        F.sum(F.when(~pos & flagged, w).otherwise(0.0)).alias("_fp")), "bootstrap-counts")
-    sums = per.groupBy(*groups).agg(F.sum("_tp").alias("tp"), F.sum("_fp").alias("fp"),
-                                    F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    sums = pieces.groupBy(*groups).agg(*[F.sum(c).alias(c) for c in _SUMS]).filter(
+        F.col("P") + F.col("N") > 0)
     tp, fp = F.col("tp"), F.col("fp")
-    fn, tn = F.col("_p") - tp, F.col("_n") - fp
+    fn, tn = F.col("P") - tp, F.col("N") - fp
     sens, spec = _div0(tp, tp + fn), _div0(tn, tn + fp)
-    thr = sums.select(*groups, sens.alias("sensitivity"), spec.alias("specificity"),
-                      _div0(tp, tp + fp).alias("ppv"),
-                      _div0(2 * tp, 2 * tp + fp + fn).alias("f1"),
-                      ((sens + spec) / 2).alias("balanced_accuracy"))
-    running = grouped_running_totals(per.drop("_tp", "_fp"), groups,
-                                     [F.col("score").desc()], ["pos", "neg"],
-                                     ["cum_pos", "cum_neg"])
-    return thr.join(ranking_metrics(running, groups), groups, "left")
+    return sums.select(*groups, sens.alias("sensitivity"), spec.alias("specificity"),
+                       _div0(tp, tp + fp).alias("ppv"),
+                       _div0(2 * tp, 2 * tp + fp + fn).alias("f1"),
+                       ((sens + spec) / 2).alias("balanced_accuracy"),
+                       *ranking_from_sums())
 
 
 def _point(df: DataFrame) -> DataFrame:
@@ -142,9 +276,7 @@ def bootstrap_auc_difference(df: DataFrame, model_a: str, model_b: str,
     shared = pair.groupBy(key).agg(F.count_distinct("model").alias("_m")).filter(
         F.col("_m") == 2).select(key)
     rows = pair.join(shared, key, "left_semi")
-    reps = replicate_weights(rows, key, n_boot, seed)
-    groups = ["model", "b"]
-    auc = ranking_metrics(score_counts(reps, groups, weight="w"), groups)
+    auc = replicate_metrics(rows, key, n_boot, seed)
     wide = auc.groupBy("b").pivot("model", [model_a, model_b]).agg(F.first("auc"))
     diffs = wide.select((F.col(f"`{model_a}`") - F.col(f"`{model_b}`")).alias("d")).filter(
         F.col("d").isNotNull())

@@ -88,3 +88,26 @@ def test_models_share_resamples_and_intervals_cover_the_estimate(spark):
     for r in rows:
         assert r["lower"] <= r["upper"]
         assert r["replicates"] == 200
+
+
+def test_replicate_metrics_with_tie_runs_across_weight_chunks(spark, monkeypatch):
+    from auditlake.operators import resample
+
+    # Tiny weight chunks so tie runs and pieces straddle chunk boundaries.
+    monkeypatch.setattr(resample, "_CHUNK", 3)
+    rows = [(k, "m", int(k % 3 == 0), float(k % 4) / 4, int(k % 4 >= 2)) for k in range(40)]
+    rows += [(100, "m", 1, None, 0), (101, "m", 0, None, 0)]
+    df = spark.createDataFrame(rows, "encounter_id long, model string, y int, p double, "
+                                     "pred int")
+    n_boot = 7
+    weights = replicate_weights(df, "encounter_id", n_boot, seed=5).collect()
+    got = {r["b"]: r for r in replicate_metrics(df, "encounter_id", n_boot, seed=5,
+                                                partitions=3).collect()}
+    by_b = {}
+    for r in weights:
+        p = -1.0 if r["p"] is None else r["p"]  # null scores rank last
+        by_b.setdefault(r["b"], []).append((r["y"], p, r["pred"], r["w"]))
+    assert set(got) == set(by_b)
+    for b, group in by_b.items():
+        for m, v in _weighted_metrics(group).items():
+            assert got[b][m] == pytest.approx(v, abs=1e-9), (b, m)
