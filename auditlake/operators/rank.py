@@ -67,14 +67,20 @@ def global_row_number(df: DataFrame, order_by: list[Column], out: str = "row_no"
 
 
 def running_totals(df: DataFrame, order_by: list[Column], values: list[str],
-                   outs: list[str], partitions: int | None = None) -> DataFrame:
+                   outs: list[str], partitions: int | None = None,
+                   row_number: str | None = None) -> DataFrame:
     """Add ``outs[i]`` = sum of ``values[i]`` over all rows up to and including
-    this one in the total order ``order_by``.
+    this one in the total order ``order_by`` (and, when ``row_number`` names a
+    column, the 1-based position in that order -- from the same pass).
 
     Within a partition the running sums are a vectorised ``cumsum`` over Arrow
     batches (``mapInPandas``); partition totals are prefix-summed on a table
     with one row per partition and added back.
     """
+    if row_number:
+        out = running_totals(df.withColumn("_one", F.lit(1)), order_by, values + ["_one"],
+                             outs + ["_row_no"], partitions)
+        return out.withColumn(row_number, F.col("_row_no").cast("long")).drop("_one", "_row_no")
     ranged = _ranged(df, order_by, partitions).withColumn("_pid", F.spark_partition_id())
     locals_ = [f"_local_{i}" for i in range(len(values))]
     schema = T.StructType(list(ranged.schema.fields)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from auditlake.functions.columns import exact_sum, floor_days, round_half_up
 from auditlake.operators import commerce, profile, reports, rfm
-from auditlake.operators.rank import global_row_number, running_total
+from auditlake.operators.rank import running_totals
 from auditlake.operators.splits import sample_n
 from auditlake.session import run_folder
 from auditlake.sources import files, stage
@@ -25,7 +25,7 @@ from auditlake.sources.tables import (SHOP_TABLES, load_report, read_shop_tables
                                       require_columns)
 
 _FACT_CACHE: dict = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def staged_tables(spark: SparkSession, folder: str) -> dict:
@@ -81,7 +81,22 @@ def shop_build_master(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shop_rfm_segments(spark: SparkSession, folder: str, reference_date=None) -> DataFrame:
-    return rfm.rfm_segments(fact_table(spark, folder), reference_date)
+    """Per person RFM values, scores and segment.
+
+    With the default reference date the table is built once per session and
+    folder and written as Parquet, since the summary, concentration and
+    Pareto reports all start from it and each build takes three table-wide
+    ranks.
+    """
+    if reference_date is not None:
+        return rfm.rfm_segments(fact_table(spark, folder), reference_date)
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"), "rfm")
+    with _LOCK:
+        if key not in _FACT_CACHE:
+            path = run_folder(spark, "shop-rfm")
+            rfm.rfm_segments(fact_table(spark, folder)).write.mode("overwrite").parquet(path)
+            _FACT_CACHE[key] = spark.read.parquet(path)
+        return _FACT_CACHE[key]
 
 
 def shop_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,9 +274,9 @@ def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     seg = shop_rfm_segments(spark, folder).select("customer_unique_id", "monetary")
     total = seg.agg(exact_sum("monetary")).scalar()
     order = [F.col("monetary").desc(), F.col("customer_unique_id").asc()]
-    ranked = global_row_number(seg, order, "rank")
-    shares = ranked.withColumn("share_pct", 100.0 * F.col("monetary") / total)
-    return running_total(shares, order, "share_pct", "cum_share_pct").select(
+    shares = seg.withColumn("share_pct", 100.0 * F.col("monetary") / total)
+    return running_totals(shares, order, ["share_pct"], ["cum_share_pct"],
+                          row_number="rank").select(
         "customer_unique_id", "rank", "monetary", "share_pct", "cum_share_pct")
 
 
