@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import round_half_up
+from auditlake.session import materialize
 
 
 def _q(c: str) -> str:
@@ -76,8 +77,8 @@ def schema_audit_tables(tables: dict, n_samples: int = 3) -> DataFrame:
 
     Every table is unpivoted to (table, column, value-as-text) and the union
     is reduced by one grouped aggregate on (table, column, value); the
-    per-column figures and samples come from that reduced set, so the whole
-    audit is one set of shuffles however many tables it covers.
+    per-column figures and samples come from that reduced set, written once,
+    so the whole audit is one set of shuffles however many tables it covers.
     """
     names = list(tables)
     spark = tables[names[0]].sparkSession
@@ -98,7 +99,10 @@ def schema_audit_tables(tables: dict, n_samples: int = 3) -> DataFrame:
     for part in counts[1:]:
         rows = rows.unionByName(part)
     keys = ["ti", "ci"]
-    per_value = long.groupBy("ti", "ci", "v").agg(F.count(F.lit(1)).alias("n"))
+    # Written once: both the per-column figures and the samples read it, and
+    # a recomputation would re-scan and re-shuffle every table.
+    per_value = materialize(long.groupBy("ti", "ci", "v").agg(F.count(F.lit(1)).alias("n")),
+                            "schema-audit-values")
     per_col = per_value.groupBy(*keys).agg(
         F.count_if(F.col("v").isNotNull()).alias("n_distinct"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_null"))
