@@ -3,6 +3,7 @@ plain-Python versions on small rows built here (odd rows included)."""
 
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
@@ -176,3 +177,28 @@ def test_schema_audit_of_several_tables_matches_pandas(spark):
     single = schema_audit(a, "a").toPandas()
     pd.testing.assert_frame_equal(single.reset_index(drop=True),
                                   out[out.table_name == "a"].reset_index(drop=True))
+
+
+def test_grouped_running_totals_restart_per_group_across_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from auditlake.operators.rank import grouped_running_totals
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(300):
+        g = [None, "a", "b", "c"][int(rng.integers(0, 4))]
+        h = int(rng.integers(0, 2))
+        rows.append((g, h, i, float(rng.integers(0, 5)), float(rng.integers(0, 3))))
+    df = spark.createDataFrame(rows, "g string, h int, id int, x double, z double")
+    got = grouped_running_totals(df, ["g", "h"], [F.col("id").desc()], ["x", "z"],
+                                 ["cx", "cz"], partitions=7).collect()
+    assert len(got) == len(rows)
+    pdf = pd.DataFrame(rows, columns=["g", "h", "id", "x", "z"])
+    pdf["g"] = pdf["g"].fillna("<null>")
+    pdf = pdf.sort_values(["g", "h", "id"], ascending=[True, True, False])
+    pdf["cx"] = pdf.groupby(["g", "h"])["x"].cumsum()
+    pdf["cz"] = pdf.groupby(["g", "h"])["z"].cumsum()
+    want = {r.id: (r.cx, r.cz) for r in pdf.itertuples()}
+    for r in got:
+        assert (r["cx"], r["cz"]) == pytest.approx(want[r["id"]]), r
