@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.joins import join_small
+from auditlake.operators.rank import global_row_number
 
 
 def dictionary(df: DataFrame, column: str, code: str = "code") -> DataFrame:
     """Distinct non-null values of ``column`` with their zero-based rank in
     sorted order.
 
-    The window runs over distinct values only -- a vocabulary, not the rows.
+    The values are numbered with the distributed row number, so even a
+    high-cardinality column never puts its whole vocabulary into one task.
     """
     values = df.select(column).filter(F.col(column).isNotNull()).distinct()
-    return values.withColumn(code, (F.row_number().over(Window.orderBy(column)) - 1)
-                             .cast("int"))
+    return global_row_number(values, [F.col(column).asc()], "_pos").select(
+        column, (F.col("_pos") - 1).cast("int").alias(code))
 
 
 def label_encode(df: DataFrame, columns: dict) -> DataFrame:
