@@ -82,7 +82,7 @@ def schema_audit_tables(tables: dict, n_samples: int = 3) -> DataFrame:
     """
     names = list(tables)
     spark = tables[names[0]].sparkSession
-    longs, meta, counts = [], [], []
+    longs, meta = [], []
     for ti, name in enumerate(names):
         df = tables[name]
         fields = df.schema.fields
@@ -90,19 +90,17 @@ def schema_audit_tables(tables: dict, n_samples: int = 3) -> DataFrame:
             F.struct(F.lit(i).alias("ci"), F.col(_q(f.name)).cast("string").alias("v"))
             for i, f in enumerate(fields)])).alias("p")
         longs.append(df.select(pairs).select(F.lit(ti).alias("ti"), "p.*"))
-        counts.append(df.agg(F.count(F.lit(1)).alias("n_rows"))
-                        .select(F.lit(ti).alias("ti"), "n_rows"))
         meta += [(ti, name, i, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
-    long, rows = longs[0], counts[0]
+    long = longs[0]
     for part in longs[1:]:
         long = long.unionByName(part)
-    for part in counts[1:]:
-        rows = rows.unionByName(part)
     keys = ["ti", "ci"]
     # Written once: both the per-column figures and the samples read it, and
     # a recomputation would re-scan and re-shuffle every table.
     per_value = materialize(long.groupBy("ti", "ci", "v").agg(F.count(F.lit(1)).alias("n")),
                             "schema-audit-values")
+    # A table's rows are the counts of its first column's values, nulls included.
+    rows = per_value.filter(F.col("ci") == 0).groupBy("ti").agg(F.sum("n").alias("n_rows"))
     per_col = per_value.groupBy(*keys).agg(
         F.count_if(F.col("v").isNotNull()).alias("n_distinct"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_null"))
@@ -118,7 +116,7 @@ def schema_audit_tables(tables: dict, n_samples: int = 3) -> DataFrame:
         meta, "ti int, table_name string, ci int, column_name string, dtype string")
     n_null = F.coalesce("n_null", F.col("n_rows"))
     n_distinct = F.coalesce("n_distinct", F.lit(0))
-    return (columns.join(rows, "ti").join(per_col, keys, "left")
+    return (columns.join(rows, "ti", "left").fillna(0, ["n_rows"]).join(per_col, keys, "left")
                    .select("table_name", "column_name", "dtype",
                            F.col("n_rows").cast("long"), n_distinct.cast("long")
                            .alias("n_distinct"), n_null.cast("long").alias("n_null"),
