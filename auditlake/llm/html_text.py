@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.shipping import ship_by_value
+
 #: Elements whose whole content is never article text.
 SKIPPED = frozenset("script style noscript template nav header footer aside form button select "
                     "textarea iframe svg head title menu dialog".split())
@@ -163,3 +165,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     return (pages.join(host_paths(pages), "host", "left")
             .withColumn("text", take("html", "path")))
+
+
+ship_by_value(__name__)

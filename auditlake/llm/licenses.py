@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.shipping import ship_by_value
 from .text import encode
 
 #: Phrases that count word by word, and their labels.
@@ -136,3 +137,6 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
 
     rows = docs.withColumn("__s", scan(F.col(text)))
     return rows.withColumns({n: F.col("__s")[n] for n in SCHEMA.names}).drop("__s")
+
+
+ship_by_value(__name__)

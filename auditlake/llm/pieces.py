@@ -20,6 +20,7 @@ space included; null ids give null.  Ids outside the vocabulary raise an error.
 
 from __future__ import annotations
 
+import os
 import re
 from math import inf
 from typing import NamedTuple
@@ -29,6 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.shipping import ship_by_value
+
 SPACE = "▁"
 #: Words whose paths a task remembers, at most, the longest such word, and the longest end.
 MOST_WORDS, LONGEST_WORD, LONGEST_END = 300_000, 60, 12
@@ -43,6 +46,11 @@ class Vocabulary(NamedTuple):
     first_byte: int
 
 
+def default_model() -> str:
+    """The model file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def read_vocabulary(model_file: str) -> Vocabulary:
     """Vocabulary of a SentencePiece BPE model with byte fallback."""
     from sentencepiece import SentencePieceProcessor
@@ -225,3 +233,6 @@ def piece_text(spark: SparkSession, ids: str | Column, vocabulary: Vocabulary) -
                         pa.string())
 
     return decode(ids)
+
+
+ship_by_value(__name__)

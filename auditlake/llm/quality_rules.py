@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.shipping import ship_by_value
 from . import text as tx
 from .labels import clean_labels, labelled_sample
 
@@ -121,3 +122,6 @@ def apply_quality_rules(docs: DataFrame, model: dict, text: str = "text") -> Dat
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     return (rows.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= KEEP_FROM)))
+
+
+ship_by_value(__name__)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.shipping import ship_by_value
 from . import text as tx
 from .labels import clean_labels, labelled_sample
 
@@ -132,3 +133,6 @@ def score_quality(docs: DataFrame, model: dict, text: str = "text",
         return pd.Series(predict(model, np.stack([statistics(t) for t in texts])))
 
     return docs.withColumn(output, score(F.col(text)))
+
+
+ship_by_value(__name__)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import html_text, licenses, quality_rules, quality_trees, toxicity
+from . import fingerprints, html_text, licenses, mixing, pieces, quality_rules, quality_trees, toxicity
 from .labels import fold
 
 
@@ -55,3 +55,26 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return html_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document, and how far an edit and the next document change it."""
+    return fingerprints.fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of sources by weight takes."""
+    return mixing.mix_sources(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def piece_encodings(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """SentencePiece ids of each document, and whether decoding restores its text.
+
+    ``model_file`` defaults to ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = pieces.read_vocabulary(model_file or pieces.default_model())
+    rows = docs.withColumn("ids", pieces.piece_ids(spark, "text", vocabulary))
+    return (rows.withColumn("restored", pieces.piece_text(spark, "ids", vocabulary).eqNullSafe(F.col("text")))
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "restored"))

@@ -6,6 +6,8 @@ from zlib import crc32
 
 import numpy as np
 
+from ..functions.shipping import ship_by_value
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -74,3 +76,6 @@ def char_gram_codes(data: bytes, width: int, bits: int) -> np.ndarray:
     for k in range(width):
         out = out * np.uint32(0x01000193) + raw[k:k + n]
     return (out * np.uint32(0x9E3779B1) >> np.uint32(32 - bits)).astype(np.int64)
+
+
+ship_by_value(__name__)
