@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import fingerprints, html_text, licenses, mixing, pieces, quality_rules, quality_trees, toxicity
+from . import fingerprints, html_text, licenses, mixing, near_copies, pieces, quality_rules, quality_trees, toxicity
 from .labels import fold
 
 
@@ -78,3 +78,8 @@ def piece_encodings(spark: SparkSession, folder: str, model_file: str | None = N
     rows = docs.withColumn("ids", pieces.piece_ids(spark, "text", vocabulary))
     return (rows.withColumn("restored", pieces.piece_text(spark, "ids", vocabulary).eqNullSafe(F.col("text")))
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "restored"))
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near copies of each document, with its links and exact copies."""
+    return near_copies.near_copy_classes(read_table(spark, folder, "documents")).drop("text_hash")
