@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import fingerprints, html_text, licenses, mixing, near_copies, pieces, quality_rules, quality_trees, toxicity
+from . import fingerprints, html_text, licenses, line_dedup, mixing, near_copies, pieces, quality_rules, quality_trees, toxicity
 from .labels import fold
 
 
@@ -83,3 +83,16 @@ def piece_encodings(spark: SparkSession, folder: str, model_file: str | None = N
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of each document, with its links and exact copies."""
     return near_copies.near_copy_classes(read_table(spark, folder, "documents")).drop("text_hash")
+
+
+def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of each document that an equal or similar line precedes in the corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    gone = line_dedup.repeated_lines(docs)
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
+                       F.coalesce(F.regexp_count("text", F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"))
+    on = docs["doc_id"].eqNullSafe(gone["doc_id"]) & (docs["text_hash"] == gone["text_hash"])
+    none = F.array().cast("array<int>")
+    return docs.join(gone, on, "left").select(
+        docs["doc_id"], "n_lines", F.coalesce("removed", none).alias("removed"),
+        F.size(F.coalesce("removed", none)).cast("long").alias("n_removed"))
