@@ -188,7 +188,24 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     classes = classes.join(ids, "root").select("node", "class_id", "n_links", "n_copies")
     return signed.join(classes, "node", "left").select(
         "doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(0)).alias("n_copies"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(0)).alias("n_copies"),
+        F.col("node").isNotNull().alias("has_words"))
+
+
+def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with one document of each class: the one with the least id.
+
+    Of several texts under that id, one with the least hash stays.  Documents without
+    words all stay, but rows repeated with id and text become one.
+    """
+    classes = near_copy_classes(docs, threshold)
+    kept = (classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
+            .groupBy("class_id", F.when(~F.col("has_words"), F.col("text_hash")).alias("own"))
+            .agg(F.min("text_hash").alias("__hash")).select(F.col("class_id").alias("__id"), "__hash").distinct())
+    rows = docs.withColumn("__text_hash", F.xxhash64("text"))
+    on = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
+    return (rows.join(kept, on).dropDuplicates(["doc_id", "__text_hash"])
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))
 
 
 ship_by_value(__name__)
