@@ -45,16 +45,18 @@ def _rarity_slot(tokens: np.ndarray) -> np.ndarray:
 
 
 def token_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of all tokens of the corpus, in a table of a fixed size."""
+    """Occurrences of all shingles of the corpus, in a table of a fixed size.
+
+    They only order the tokens, so shingles across a line's end may count as well.
+    """
     width = 1 << SLICE_BITS
 
     def count(batches):
         found = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
             for text in batch["text"]:
-                lines = [t for _, t in line_tokens(text.as_py())]
-                if lines:
-                    np.add.at(found, _rarity_slot(np.concatenate(lines)), 1)
+                codes = tx.word_codes(tx.encode(text.as_py()).translate(_WORDS).split())
+                np.add.at(found, _rarity_slot(tx.window_codes(codes, SHINGLE_WORDS)), 1)
         parts = [p.tobytes() for p in found.reshape(-1, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                          names=["slice", "counts"])
@@ -109,27 +111,35 @@ def full_tokens(docs: DataFrame) -> DataFrame:
 
 
 def later_matches(rows: pd.DataFrame, threshold: float) -> list[int]:
-    """Lines of one token that resemble an earlier one of them.
+    """Lines that resemble an earlier one among the rows of the same ``pair``.
 
     ``place`` is the token's place among the line's ordered tokens.
     """
-    rows = rows.sort_values(["doc_id", "text_hash", "line", "node"], na_position="first")
-    tokens = [np.frombuffer(t, np.uint64) for t in rows["tokens"]]
-    size, place = rows["size"].to_numpy(), rows["place"].to_numpy()
-    block, crossed = rows["block"].to_numpy(), rows["crossed"].iloc[0]
-    out = []
-    for j in range(1, len(rows)):
-        # Lines that share an earlier token meet there as well, so this one may count as the first.
-        most = np.minimum(size[:j] - place[:j], size[j] - place[j])
-        maybe = (most + 1e-9 >= threshold / (1 + threshold) * (size[:j] + size[j]))
-        if crossed:
-            maybe &= block[:j] != block[j]
-        for i in np.flatnonzero(maybe):
-            common = len(np.intersect1d(tokens[i], tokens[j], assume_unique=True))
-            if common + 1e-9 >= threshold * (size[i] + size[j] - common):
-                out.append(rows["node"].iloc[j])
+    rows = rows.sort_values(["pair", "doc_id", "text_hash", "line", "node"], na_position="first")
+    pair, node, size, place, block, crossed = (
+        rows[c].tolist() for c in ("pair", "node", "size", "place", "block", "crossed"))
+    raw, sets, found, first = rows["tokens"].tolist(), {}, set(), 0
+
+    def tokens(k: int) -> frozenset:
+        if k not in sets:
+            sets[k] = frozenset(np.frombuffer(raw[k], np.uint64).tolist())
+        return sets[k]
+
+    for j in range(len(rows)):
+        if pair[j] != pair[first]:
+            first = j
+            sets.clear()
+        if node[j] in found:
+            continue
+        for i in range(first, j):
+            need = threshold / (1 + threshold) * (size[i] + size[j]) - 1e-9
+            # Lines that share an earlier token meet there as well, so this one may count as the first.
+            if min(size[i] - place[i], size[j] - place[j]) < need or crossed[j] and block[i] == block[j]:
+                continue
+            if len(tokens(i) & tokens(j)) >= need:
+                found.add(node[j])
                 break
-    return out
+    return sorted(found)
 
 
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -164,8 +174,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
             .withColumn("group", F.pmod("pair", F.lit(members.count() // GROUP_ROWS + 1))))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = [n for _, part in group.groupby("pair", sort=False) if len(part) > 1 for n in later_matches(part, threshold)]
-        return pd.DataFrame({"node": pd.Series(found, dtype="int64")})
+        return pd.DataFrame({"node": pd.Series(later_matches(group, threshold), dtype="int64")})
 
     similar = rows.groupBy("group").applyInPandas(compare, "node long").distinct().withColumn("similar", F.lit(True))
     copies = (lines.groupBy("node").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))

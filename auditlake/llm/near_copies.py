@@ -46,6 +46,7 @@ _SEEDS = np.random.default_rng(9).integers(1, 2 ** 32, (2, BANDS * BAND_VALUES,
 SIGNATURE = T.StructType([
     T.StructField("node", T.LongType()), T.StructField("bands", T.ArrayType(T.IntegerType())),
     T.StructField("sketch", T.BinaryType())])
+CODES = T.StructType([T.StructField("node", T.LongType()), T.StructField("codes", T.BinaryType())])
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -81,7 +82,7 @@ def signature(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(out, columns=SIGNATURE.names).astype({"node": "Int64"})
 
 
-@F.pandas_udf("struct<node: bigint, codes: binary>")
+@F.pandas_udf(CODES)
 def exact_codes(texts: pd.Series) -> pd.DataFrame:
     found = [shingles(t) for t in texts]
     return pd.DataFrame({"node": [node_of(c) for c in found], "codes": [c.tobytes() for c in found]})
