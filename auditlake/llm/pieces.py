@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from ..functions.shipping import ship_by_value
 
 SPACE = "▁"
-#: Words whose paths a task remembers, at most, the longest such word, and the longest end.
-MOST_WORDS, LONGEST_WORD, LONGEST_END = 300_000, 60, 12
+#: Words whose paths a task remembers, at most, and the longest such word.
+MOST_WORDS, LONGEST_WORD = 500_000, 60
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 
 
@@ -70,11 +70,10 @@ class Transducer(dict):
     def __init__(self, vocabulary: Vocabulary) -> None:
         super().__init__()
         self.ids, self.ranks, self.first_byte = vocabulary
-        self.starts = {piece[:k] for piece in self.ids for k in range(1, len(piece) + 1)}
         self.costless: dict[tuple[str, str], bool] = {}
         self.formed: dict[str, tuple[list, list] | None] = {}
         self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
-        self.ends: dict[tuple[str, str], bytes] = {}
+        self.longest = max(map(len, self.ids))
 
     def edges(self, piece: str) -> tuple[list, list] | None:
         """The first and last parts of a piece while it is merged from characters.
@@ -121,31 +120,38 @@ class Transducer(dict):
 
     def arcs(self, word: str, at: int) -> list[str]:
         """Pieces of ``word`` that begin at ``at``, the longest last; "" for bytes."""
-        found = []
-        for end in range(at + 1, len(word) + 1):
-            piece = word[at:end]
-            if piece not in self.starts:
-                break
-            if piece in self.ids:
-                found.append(piece)
-        return found if word[at] in self.ids else [""]
+        ends = range(at + 1, min(len(word), at + self.longest) + 1)
+        return [word[at:end] for end in ends if word[at:end] in self.ids] if word[at] in self.ids else [""]
+
+    def straight_path(self, word: str) -> bytes | None:
+        """The path that takes the longest arc of finite cost each time, if it gets through."""
+        codes, costless, size = self.codes, self.costless, len(word)
+        at, before, out = 0, "", []
+        while at < size:
+            for end in range(min(size, at + self.longest), at, -1):
+                piece = word[at:end]
+                if piece in codes and (costless.get((before, piece)) or self.may_follow(before, piece)):
+                    break
+            else:
+                return None
+            out.append(codes[piece])
+            at, before = end, piece
+        return b"".join(out)
 
     def shortest_path(self, word: str) -> bytes:
         """The 32-bit ids on the path of finite cost through the lattice of ``word``.
 
         Arcs of infinite cost are never entered, and as merging a beginning of the
-        word has one result, each place is reached in one way only.  What follows a
-        piece depends on nothing before it, so ends of words are remembered too.
+        word has one result, each place is reached in one way only.
         """
-        size = len(word)
-        path, places, open_arcs, reached, end = [""], [0], [self.arcs(word, 0)], {0}, b""
+        size, path, places, reached = len(word), [""], [0], {0}
+        open_arcs = [self.arcs(word, 0)]
         while places[-1] < size:
             arcs, before = open_arcs[-1], path[-1]
             while arcs:
                 piece = arcs.pop()
                 at = places[-1] + (len(piece) or 1)
-                if at not in reached and (not piece or self.costless.get((before, piece))
-                                          or self.may_follow(before, piece)):
+                if at not in reached and (not piece or self.may_follow(before, piece)):
                     break
             else:
                 open_arcs.pop(), path.pop(), places.pop()
@@ -154,24 +160,14 @@ class Transducer(dict):
             path.append(piece)
             places.append(at)
             if at < size:
-                known = self.ends.get((piece, word[at:])) if size - at <= LONGEST_END else None
-                if known is not None:
-                    end = known
-                    break
                 open_arcs.append(self.arcs(word, at))
-        if len(self.ends) > MOST_WORDS:
-            self.ends.clear()
-        for k in range(len(path) - 1, 0, -1):
-            if 0 < size - places[k] <= LONGEST_END:
-                self.ends[path[k], word[places[k]:]] = end
-            end = (self.codes[path[k]] if path[k] else self.byte_codes(word[places[k - 1]])) + end
-        return end
+        return b"".join(self.codes[p] if p else self.byte_codes(word[at]) for p, at in zip(path[1:], places))
 
     def byte_codes(self, char: str) -> bytes:
         return np.array([self.first_byte + b for b in char.encode("utf-8", "surrogatepass")], np.int32).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        found = self.shortest_path(word)
+        found = self.straight_path(word) or self.shortest_path(word)
         if len(word) <= LONGEST_WORD:
             if len(self) >= MOST_WORDS:
                 self.clear()
