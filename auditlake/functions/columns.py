@@ -34,7 +34,7 @@ def epoch_micros(ts) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col(ts))
 
 
-_STRICT_TS = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_STRICT_TS = r"\A(?!0000)(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 
 
 def parse_strict_timestamp(text) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlake.operators.joins import join_small
@@ -35,35 +35,26 @@ def label_encode(df: DataFrame, columns: dict) -> DataFrame:
     return out
 
 
-def levels(df: DataFrame, column: str, max_levels: int = 10_000) -> list[str]:
-    """Sorted distinct non-null values of a categorical column, as text.
-
-    One-hot encoding needs a fixed vocabulary; it is bounded by
-    ``max_levels`` and an over-wide column is an error, not a silent cap.
-    """
-    vocab = (df.select(F.col(column).cast("string").alias("v"))
-               .filter(F.col("v").isNotNull()).distinct())
-    rows = vocab.orderBy("v").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    return [r["v"] for r in rows]
+def levels(df: DataFrame, column: str) -> Column:
+    """Sorted distinct non-null values of a categorical column, as one array of texts."""
+    return df.agg(F.array_sort(F.collect_set(F.col(column).cast("string")))).scalar()
 
 
-def one_hot_long(df: DataFrame, key: str, columns, max_levels: int = 10_000) -> DataFrame:
+def one_hot_long(df: DataFrame, key: str, columns) -> DataFrame:
     """Long-form indicators: one row per (key, column, level) for every level
     of each column; a null value gives 0 for all levels.
 
     Levels are the distinct non-null values of the column.  Each row is
-    expanded against the literal vocabulary with ``explode``, so the work is
+    expanded against that array with ``explode``, so the work is
     row-local and needs no join or shuffle.
     """
     parts = []
     for c in columns:
-        vocab = levels(df, c, max_levels)
+        vocab = levels(df, c)
         value = F.col(c).cast("string")
         parts.append(
             df.select(key, value.alias("_v"),
-                      F.explode(F.array(*[F.lit(v) for v in vocab])).alias("level"))
+                      F.explode(vocab).alias("level"))
               .select(key, F.lit(c).alias("column_name"), "level",
                       F.when(F.col("_v") == F.col("level"), 1).otherwise(0).cast("int")
                        .alias("indicator")))

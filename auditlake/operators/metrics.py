@@ -138,7 +138,7 @@ def pr_curve(df: DataFrame, groups=("model",)) -> DataFrame:
 def youden(df: DataFrame, groups=("model",)) -> DataFrame:
     """Threshold maximising J = tpr - fpr over the ROC points (start point
     included); ties go to the highest threshold; the start point wins when no
-    J is positive.  J is null when a class is absent."""
+    J is positive.  When a class is absent, J is null and the start point stands."""
     groups = list(groups)
     roc = roc_curve(df, groups)
     scores = score_counts(df, groups)
@@ -153,8 +153,8 @@ def youden(df: DataFrame, groups=("model",)) -> DataFrame:
     return best.select(
         *groups,
         F.when(positive & F.col("_both"), F.col("threshold")).alias("threshold"),
-        F.when(positive, F.col("tpr")).otherwise(0.0).alias("tpr"),
-        F.when(positive, F.col("fpr")).otherwise(0.0).alias("fpr"),
+        F.when(positive & F.col("_both"), F.col("tpr")).otherwise(0.0).alias("tpr"),
+        F.when(positive & F.col("_both"), F.col("fpr")).otherwise(0.0).alias("fpr"),
         F.when(F.col("_both"), F.when(positive, F.col("j")).otherwise(0.0)).alias("j"))
 
 

@@ -177,9 +177,12 @@ def chi_square(df: DataFrame, features, label: str) -> DataFrame:
         F.first("levels").alias("levels"), F.first("c0").alias("c0"),
         F.first("c1").alias("c1"), F.sum(term("o0", "c0") + term("o1", "c1")).alias("s"))
     valid = (F.col("levels") >= 2) & (F.col("c0") > 0) & (F.col("c1") > 0)
+    # A feature without any value has no cells; it still gets its row.
+    named = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    stat = named.join(stat, "feature", "left").fillna(0, ["levels"])
     out = stat.select("feature", F.col("levels").cast("int"),
                       F.when(valid, F.col("s")).alias("statistic"),
-                      (F.col("levels") - 1).cast("int").alias("dof"))
+                      F.greatest(F.col("levels") - 1, F.lit(0)).cast("int").alias("dof"))
     return out.withColumn("p_value", F.when(F.col("statistic").isNotNull(),
                                             chi2_sf_udf("statistic", "dof")))
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.columns import count_true
 from auditlake.operators import clean, encode, splits, stats
-from auditlake.session import run_folder
-from auditlake.sources.tables import read_table, require_columns
+from auditlake.session import materialize, run_folder
+from auditlake.sources.tables import read_table, require_columns, table_version
 
 MEDICATIONS = ["metformin", "repaglinide", "nateglinide", "chlorpropamide", "glimepiride",
                "acetohexamide", "glipizide", "glyburide", "tolbutamide", "pioglitazone",
@@ -80,13 +80,14 @@ def clean_encounters(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def cohort(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
     """The cleaned cohort for ``folder``, written once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"),
+           table_version(spark, folder, "encounters"))
     with _LOCK:
         if rebuild or key not in _COHORT_CACHE:
-            rows, report = clean_encounters(read_table(spark, folder, "encounters"))
+            rows, _ = clean_encounters(read_table(spark, folder, "encounters"))
             base = run_folder(spark, "encounter-cohort")
             rows.write.mode("overwrite").parquet(base + "/cohort")
-            report.write.mode("overwrite").parquet(base + "/cleaning_report")
+            cleaning_report(spark, folder).write.mode("overwrite").parquet(base + "/cleaning_report")
             _COHORT_CACHE[key] = spark.read.parquet(base + "/cohort")
         return _COHORT_CACHE[key]
 
@@ -280,6 +281,7 @@ def patient_group_split(spark: SparkSession, folder: str, seed: int = 42,
                                                             "split")
     if check:
         splits.check_disjoint_groups(out, "patient_nbr")
+        materialize(splits.split_report(out, "patient_nbr"), "patient-split-report")
     return out
 
 

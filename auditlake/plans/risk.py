@@ -25,11 +25,9 @@ def scores(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(*RISK_COLUMNS).dropDuplicates()
 
 
-def model_names(df: DataFrame, limit: int = 1000) -> list[str]:
-    """Distinct model names (a small vocabulary; more than ``limit`` is an error)."""
-    rows = df.select("model").distinct().orderBy("model").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("too many models to compare pairwise")
+def model_names(df: DataFrame) -> list[str]:
+    """Distinct model names."""
+    rows = df.select("model").distinct().orderBy("model").collect()
     return [r["model"] for r in rows]
 
 

@@ -19,9 +19,9 @@ from auditlake.functions.columns import exact_sum, floor_days, round_half_up
 from auditlake.operators import commerce, profile, reports, rfm
 from auditlake.operators.rank import running_totals
 from auditlake.operators.splits import sample_n
-from auditlake.session import run_folder
+from auditlake.session import materialize, run_folder
 from auditlake.sources import files, stage
-from auditlake.sources.tables import (SHOP_TABLES, load_report, read_shop_tables, read_table,
+from auditlake.sources.tables import (SHOP_TABLES, load_report, read_shop_tables, read_table, table_version,
                                       require_columns)
 
 _FACT_CACHE: dict = {}
@@ -55,21 +55,28 @@ def build_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     master.write.mode("overwrite").parquet(base + "/unencoded")
     encoded = commerce.encode_master(spark.read.parquet(base + "/unencoded"))
     encoded.write.mode("overwrite").parquet(base + "/master")
-    return spark.read.parquet(base + "/master")
+    written = spark.read.parquet(base + "/master")
+    orders = read_table(spark, folder, "shop_orders")
+    fact_summary(written, orders).write.mode("overwrite").parquet(base + "/report")
+    return written
 
 
 def fact_table(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
     """The fact table for ``folder``, built once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"),
+           table_version(spark, folder, *SHOP_TABLES))
     with _LOCK:
         if rebuild or key not in _FACT_CACHE:
             _FACT_CACHE[key] = build_fact_table(spark, folder)
         return _FACT_CACHE[key]
 
 
-def fact_summary(master: DataFrame) -> DataFrame:
-    """Kept orders and the purchase date range of a fact table."""
-    return master.agg(F.count(F.lit(1)).alias("kept_orders"),
+def fact_summary(master: DataFrame, orders: DataFrame) -> DataFrame:
+    """Delivered, dropped and kept orders of a fact table, and its purchase dates."""
+    delivered = orders.agg(F.count_distinct(F.when(F.col("order_status") == "delivered", F.col("order_id")))).scalar()
+    kept = F.count(F.lit(1))
+    return master.agg(delivered.alias("delivered_orders"), (delivered - kept).alias("dropped_orders"),
+                      kept.alias("kept_orders"),
                       F.min("order_purchase_timestamp").alias("first_purchase"),
                       F.max("order_purchase_timestamp").alias("last_purchase"))
 
@@ -90,7 +97,8 @@ def shop_rfm_segments(spark: SparkSession, folder: str, reference_date=None) ->
     """
     if reference_date is not None:
         return rfm.rfm_segments(fact_table(spark, folder), reference_date)
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"), "rfm")
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"),
+           table_version(spark, folder, *SHOP_TABLES), "rfm")
     with _LOCK:
         if key not in _FACT_CACHE:
             path = run_folder(spark, "shop-rfm")
@@ -316,7 +324,15 @@ def time_split(master: DataFrame, cutoff: str = SPLIT_CUTOFF,
                   .otherwise("test"))
 
 
-def check_features(features, forbidden=TARGETS + ["delivery_delay_days_target"]):
+#: Columns of the fact table that no model of a target may use: the targets, and what they derive from.
+FORBIDDEN = {
+    "review_score": TARGETS[:1],
+    "is_late": ["is_late", "delivery_delay_days", "days_to_deliver", "order_delivered_customer_date",
+                "review_score"],
+}
+
+
+def check_features(features, forbidden=TARGETS):
     """Reject feature lists that contain a target or a target-derived column."""
     bad = [f for f in features if f in forbidden]
     if bad:
@@ -325,8 +341,8 @@ def check_features(features, forbidden=TARGETS + ["delivery_delay_days_target"])
 
 
 def shop_time_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Size and target balance per time split."""
-    split = time_split(fact_table(spark, folder))
+    """Size and target balance per time split.  The split rows are written beside it."""
+    split = materialize(time_split(fact_table(spark, folder)), "shop-time-split")
     parts = []
     for t in TARGETS:
         counts = (split.filter(F.col(t).isNotNull())
@@ -618,8 +634,9 @@ FROM m
 
 
 def _segment_values_sql() -> str:
-    lookup = rfm.code_to_segment()
-    return ", ".join(f"('{code}', '{seg}')" for code, seg in sorted(lookup.items()))
+    """Each segment's codes with the segment's place in the list; the last place holds."""
+    return ", ".join(f"('{code}', '{name}', {place})"
+                     for place, (name, codes) in enumerate(rfm.SEGMENT_CODES) for code in codes)
 
 
 # RFM scores and segments in DuckDB over the fact-table statement: positions in
@@ -648,7 +665,8 @@ b AS (SELECT *,
         CASE WHEN n = 1 THEN 1 ELSE GREATEST(1, (5 * (rm - 1) + n - 2) // (n - 1)) END
           AS m_score
       FROM rk),
-seg(code, segment) AS (VALUES """ + _segment_values_sql() + """)
+seg AS (SELECT code, arg_max(name, place) AS segment
+        FROM (VALUES """ + _segment_values_sql() + """) AS v(code, name, place) GROUP BY code)
 SELECT customer_unique_id, last_purchase, recency, frequency, COALESCE(monetary, 0) AS monetary,
        CAST(r_score AS INTEGER) AS r_score, CAST(f_score AS INTEGER) AS f_score,
        CAST(m_score AS INTEGER) AS m_score,

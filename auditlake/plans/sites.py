@@ -48,7 +48,7 @@ def training_table(spark: SparkSession, folder: str, n_sites: int = 5, alpha: fl
     train = split.filter(F.col("split") == "train")
     uni = splits.uniform_shards(train.select("image_path"), "image_path", n_sites, seed)
     skew = xray.label_skew_shards(train.select("image_path", "label"), "image_path", "label",
-                                  n_sites, alpha, 10, seed).select(
+                                  n_sites, alpha, 4, seed).select(
         "image_path", F.col("shard").alias("skew_shard"))
     feats = pooled_features(xray.curated(spark, folder)["screened"])
     table = (split.join(feats, "image_path")

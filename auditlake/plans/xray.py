@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from auditlake.functions.columns import keyed_uniform
 from auditlake.operators import images, splits
-from auditlake.session import run_folder
+from auditlake.session import materialize, run_folder
 from auditlake.sources import files
-from auditlake.sources.tables import read_table, require_columns
+from auditlake.sources.tables import read_table, require_columns, table_version
 
 CORPUS_COLUMNS = ["image_path", "label", "site", "dataset", "height", "width", "channels",
                   "pixels"]
@@ -33,7 +33,9 @@ def corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xray_manifest(spark, folder):
-    kept, _ = images.manifest(corpus(spark, folder))
+    """Images with a label.  Rows dropped per unparsable label are written beside it."""
+    kept, dropped = images.manifest(corpus(spark, folder))
+    materialize(dropped, "xray-manifest-report")
     return kept
 
 
@@ -48,7 +50,9 @@ def valid_images(spark, folder) -> tuple[DataFrame, DataFrame]:
 
 
 def xray_validate(spark, folder):
-    kept, _ = valid_images(spark, folder)
+    """Images whose pixels fit their size.  The others are written with the reason."""
+    kept, rejects = valid_images(spark, folder)
+    materialize(rejects.select("image_path", "reason"), "xray-rejects")
     return kept.select("image_path", "label", "site", "height", "width")
 
 
@@ -58,7 +62,8 @@ def xray_rejects(spark, folder):
 
 def curated(spark: SparkSession, folder: str) -> dict:
     """Unique and screened images, written once per session."""
-    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"),
+           table_version(spark, folder, "xray_images"))
     with _LOCK:
         if key not in _CACHE:
             valid, rejects = valid_images(spark, folder)
@@ -183,15 +188,12 @@ def dirichlet_quotas(class_counts: dict, n_shards: int, alpha: float = 0.5,
 
 
 def label_skew_shards(df: DataFrame, key: str, label: str, n_shards: int = 5,
-                      alpha: float = 0.5, min_size: int = 10, seed: int = 42) -> DataFrame:
+                      alpha: float = 0.5, min_size: int = 4, seed: int = 42) -> DataFrame:
     """Shard rows by label with Dirichlet proportions per class; rows of a
     class are dealt to shards in keyed-hash order by the drawn counts."""
     counts = {r[label]: r["n"] for r in
               df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    # A minimum near an even share is almost never met by skewed draws; on a
-    # small training set the minimum falls to half an even share.
-    feasible = min(min_size, max(1, sum(counts.values()) // (2 * n_shards)))
-    quotas = dirichlet_quotas(counts, n_shards, alpha, feasible, seed, max_retries=1000)
+    quotas = dirichlet_quotas(counts, n_shards, alpha, min_size, seed, max_retries=1000)
     bounds = {c: np.cumsum(q).tolist() for c, q in quotas.items()}
     keyed = df.withColumn("_u", keyed_uniform(key, seed, "dirichlet"))
     pos = splits.position_within(keyed, [label], [F.col("_u").asc(), F.col(key).asc()])
@@ -207,7 +209,7 @@ def label_skew_shards(df: DataFrame, key: str, label: str, n_shards: int = 5,
 
 
 def xray_label_skew_shards(spark, folder, n_shards: int = 5, alpha: float = 0.5,
-                           min_size: int = 10, seed: int = 42):
+                           min_size: int = 4, seed: int = 42):
     train = train_images(spark, folder).select("image_path", "label")
     return label_skew_shards(train, "image_path", "label", n_shards, alpha, min_size,
                              seed).select("image_path", "label", "shard")

@@ -43,6 +43,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_version(spark: SparkSession, folder: str, *names: str) -> tuple:
+    """Sizes and times of the files of tables; differs once a table is rewritten."""
+    found = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+        found += [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files]
+    return tuple(found)
+
+
 def try_read_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """The table, or ``None`` when it cannot be read."""
     try:

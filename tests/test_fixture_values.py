@@ -51,12 +51,12 @@ def test_rfm_fixture_codes_and_segments(spark):
         "At Risk", "Cant Lose Them", "Other", "Potential Loyalist"]
 
 
-def test_later_segment_entries_win():
-    lookup = rfm.code_to_segment()
-    assert lookup["343"] == "Need Attention"
-    assert lookup["443"] == "Need Attention"
-    assert lookup["511"] == "New Customer"
-    assert len(lookup) == 105
+def test_later_segment_entries_win(spark):
+    codes = [(f"{r}{f}{m}",) for r in range(1, 6) for f in range(1, 6) for m in range(1, 6)]
+    rows = rfm.assign_segments(spark.createDataFrame(codes, "rfm_code string")).collect()
+    named = {r["rfm_code"]: r["segment"] for r in rows if r["segment"] != "Other"}
+    assert (named["343"], named["443"], named["511"]) == ("Need Attention", "Need Attention", "New Customer")
+    assert len(named) == 105
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 10, 101])
