@@ -43,17 +43,21 @@ def ngram_shares(data: bytes, codes: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, l2: float = 1e-2, steps: int = 150):
-    """Weights and intercept of an L2 logistic regression (accelerated descent)."""
-    scale = np.maximum(x.std(0), 1e-4)
-    mean = x.mean(0) / scale
-    x = x / scale
-    step = 4.0 / ((x ** 2).sum(1).mean() + 1)
+def fit_logistic(x: np.ndarray, y: np.ndarray, use: np.ndarray, l2: float = 1e-2, steps: int = 150):
+    """Weights and intercept of an L2 logistic regression on the rows in ``use``.
+
+    Accelerated descent on standardised columns.  ``x`` is never copied.
+    """
+    n = use.sum()
+    mean = use.astype(x.dtype) @ x / n
+    scale = np.maximum(np.sqrt(np.maximum(np.einsum("i,ij,ij->j", use.astype(x.dtype), x, x) / n - mean ** 2, 0)), 1e-4)
+    mean = mean / scale
+    step = 4.0 / (float((np.einsum("ij,ij->j", x, x) / len(x) / scale ** 2).sum()) + 1)
     w = v = np.zeros(x.shape[1] + 1, x.dtype)
     for k in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ v[:-1] - mean @ v[:-1] + v[-1], -30, 30)))
-        err = ((p - y) / len(y)).astype(x.dtype)
-        grad = np.r_[err @ x - err.sum() * mean + l2 * v[:-1], err.sum()]
+        p = 1 / (1 + np.exp(-np.clip(x @ (v[:-1] / scale) - mean @ v[:-1] + v[-1], -30, 30)))
+        err = (use * (p - y) / n).astype(x.dtype)
+        grad = np.r_[err @ x / scale - err.sum() * mean + l2 * v[:-1], err.sum()]
         w, last = v - step * grad, w
         v = w + k / (k + 3) * (w - last)
     return w[:-1] / scale, float(w[-1] - mean @ w[:-1])
@@ -87,12 +91,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
     if len(set(y)) < 2:
         return {"w": np.zeros(2 << BITS, np.float32), "b": 0.0, "slope": 0.0,
                 "offset": 20.0 if len(y) == 0 or y[0] else -20.0}
-    x = np.stack(rows["x"].to_numpy())
+    x = np.stack(rows.pop("x").to_numpy())
     held = np.arange(len(y)) % 4 == 0
-    if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
-        held[:] = True
-    w, b = fit_logistic(x[~held] if (~held).any() else x, y[~held] if (~held).any() else y)
-    slope, offset = fit_calibration(x[held] @ w + b, y[held])
+    apart = len(set(y[held])) == 2 and len(set(y[~held])) == 2
+    w, b = fit_logistic(x, y, ~held if apart else np.ones(len(y), bool))
+    raw = x @ w + b
+    slope, offset = fit_calibration(raw[held], y[held]) if apart else fit_calibration(raw, y)
     return {"w": w.astype(np.float32), "b": b, "slope": slope, "offset": offset}
 
 
