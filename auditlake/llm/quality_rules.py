@@ -84,14 +84,24 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
         data = texts.map(tx.encode)
         return data.map(lambda d: ngram_shares(d, tx.word_codes(d.split())))
 
-    rows = (labelled_sample(docs.select("doc_id", "text"), clean_labels(labels, label), most)
-            .select("doc_id", "label", shares("text").alias("x")).toPandas())
-    rows = rows.sort_values("doc_id", ignore_index=True)
-    y = rows["label"].to_numpy(float)
+    def fit(batches):
+        rows = pd.concat([pd.DataFrame({"doc_id": [], "label": [], "x": []}), *batches]).sort_values("doc_id")
+        yield pd.DataFrame([fit_rows(rows["label"].to_numpy(float), rows.pop("x").tolist())])
+
+    # The sample is bounded, so one task holds it; the driver gets the weights alone.
+    rows = labelled_sample(docs.select("doc_id", "text"), clean_labels(labels, label), most)
+    found = (rows.select("doc_id", "label", shares("text").alias("x")).repartition(1)
+             .mapInPandas(fit, "w array<float>, b double, slope double, offset double").first())
+    model = found.asDict() if found else fit_rows(np.zeros(0), [])
+    return model | {"w": np.array(model["w"], np.float32)}
+
+
+def fit_rows(y: np.ndarray, rows: list[np.ndarray]) -> dict:
+    """The calibrated regression of labels ``y`` on the n-gram shares in ``rows``."""
     if len(set(y)) < 2:
         return {"w": np.zeros(2 << BITS, np.float32), "b": 0.0, "slope": 0.0,
                 "offset": 20.0 if len(y) == 0 or y[0] else -20.0}
-    x = np.stack(rows.pop("x").to_numpy())
+    x = np.stack(rows)
     held = np.arange(len(y)) % 4 == 0
     apart = len(set(y[held])) == 2 and len(set(y[~held])) == 2
     w, b = fit_logistic(x, y, ~held if apart else np.ones(len(y), bool))
