@@ -69,7 +69,8 @@ def token_counts(docs: DataFrame) -> np.ndarray:
 
     schema = "slice int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)])
+    parts = [np.frombuffer(r["counts"], np.int64) for r in sorted(rows)]
+    return np.concatenate(parts) if parts else np.zeros(1 << RARITY_BITS, np.int64)
 
 
 def read_lines(docs: DataFrame, counts: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
