@@ -1,11 +1,12 @@
 """Main text of web pages by a vote of each host's pages.
 
 Pages of one host share a template, so the element that holds the article has the
-same path on all of them.  Each page scores its containers: own text counts for, link
-text and markup of menus, notices and comments count against.  Its best container's
-path, written as tags with their classes (digits dropped), is the page's vote.  Spark
-sums the votes per host, and each page's text is then taken from its host's winning
-path.  A page that lacks that path falls back to its own best container.
+same path on all of them.  Each page scores its containers by all text below them: link
+text counts against, and menus, notices and comments don't count.  The path of the
+container that holds the whole article, written as tags with their classes (digits
+dropped), is the page's vote.  Spark sums the votes per host, and each page's text is
+then taken from its host's winning path.  A page that lacks that path falls back to its
+own container, and so does one whose article has further parts around that path.
 
 Null and empty pages, and pages without any container text, give an empty text.
 Repeated rows count as votes and get equal texts.  Pages without a host vote together.
@@ -39,6 +40,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 #: Elements within which a left-out end tag is looked for.
 HOLDERS = frozenset("ul ol dl table select".split())
 CONTAINERS = frozenset("article main section div td body".split())
+#: Share of a page's text that its article's container holds at least.
+NEARLY_ALL = 0.95
 ROLES = frozenset("banner navigation complementary contentinfo search form dialog".split())
 
 
@@ -125,9 +128,21 @@ def parse_page(html: str | None) -> Page:
 
 
 def best_path(page: Page) -> str:
-    """Path of the container with most article text of its own."""
-    best = max(range(len(page.paths)), key=lambda c: (page.scores[c], -c))
-    return page.paths[best] if page.scores[best] > 0 else ""
+    """Path of the container that holds the page's article as a whole.
+
+    That is the outermost ``article``, or else ``main``, with more than half of the page's
+    text, or else the deepest container with nearly all of it.
+    """
+    below = list(page.scores)
+    for c in range(len(below) - 1, 0, -1):
+        below[page.above[c]] += max(below[c], 0)
+    if below[0] <= 0:
+        return ""
+    for tag in ("article", "main"):
+        for c, path in enumerate(page.paths):
+            if path.rpartition("/")[2].partition(".")[0] == tag and below[c] > below[0] / 2:
+                return path
+    return page.paths[max(c for c, n in enumerate(below) if n >= NEARLY_ALL * below[0])]
 
 
 def text_below(page: Page, path: str) -> str:
@@ -160,7 +175,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         out = []
         for h, p in zip(html, path):
             page = parse_page(h)
-            out.append((text_below(page, p) if p else "") or text_below(page, best_path(page)))
+            own = best_path(page)
+            # The body alone says nothing about where the article lies.
+            wider = p and own.count("/") > 1 and p.startswith(f"{own}/")
+            out.append((text_below(page, p) if p and not wider else "") or text_below(page, own))
         return pd.Series(out, dtype=object)
 
     return (pages.join(host_paths(pages), "host", "left")
