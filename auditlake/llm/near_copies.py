@@ -79,7 +79,8 @@ def signature(texts: pd.Series) -> pd.DataFrame:
         bands = tx.window_codes(mixed.ravel(), BAND_VALUES)[::BAND_VALUES]
         out.append((node_of(codes), (bands >> np.uint64(32)).astype(np.uint32).view(np.int32),
                     (values * np.uint32(0x85EBCA6B) >> np.uint32(24)).astype(np.uint8).tobytes()))
-    return pd.DataFrame(out, columns=SIGNATURE.names).astype({"node": "Int64"})
+    # As objects, for next to a null pandas would round the nodes to floats.
+    return pd.DataFrame(out, columns=SIGNATURE.names, dtype=object).astype({"node": "Int64"})
 
 
 @F.pandas_udf(CODES)
@@ -147,7 +148,8 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     """The class of near copies of each document (``doc_id``, ``text``).
 
     ``class_id`` is the least id in the class.  ``n_links`` counts the different texts that
-    are alike enough, ``n_copies`` the other documents with the same shingles.
+    are alike enough, ``n_copies`` the other documents with the same shingles.  ``root``
+    tells classes apart whatever their documents' ids; without words it is null.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = materialize(docs.withColumn("s", signature("text")).select("doc_id", "text_hash", "s.*"), "signatures")
@@ -186,23 +188,24 @@ def near_copy_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
                .where("node is not null").join(roots, "node", "left").join(links, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
     ids = classes.groupBy("root").agg(F.min("least_id").alias("class_id"))
-    classes = classes.join(ids, "root").select("node", "class_id", "n_links", "n_copies")
+    classes = classes.join(ids, "root").select("node", "root", "class_id", "n_links", "n_copies")
     return signed.join(classes, "node", "left").select(
         "doc_id", "text_hash", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("n_copies", F.lit(0)).alias("n_copies"),
-        F.col("node").isNotNull().alias("has_words"))
+        "root")
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with one document of each class: the one with the least id.
+    """``docs`` with one document of each class: the one with the least id, null ones last.
 
     Of several texts under that id, one with the least hash stays.  Documents without
     words all stay, but rows repeated with id and text become one.
     """
-    classes = near_copy_classes(docs, threshold)
-    kept = (classes.where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-            .groupBy("class_id", F.when(~F.col("has_words"), F.col("text_hash")).alias("own"))
-            .agg(F.min("text_hash").alias("__hash")).select(F.col("class_id").alias("__id"), "__hash").distinct())
+    classes, alone = near_copy_classes(docs, threshold), F.col("root").isNull()
+    kept = (classes.groupBy("root", F.when(alone, F.col("doc_id")).alias("own_id"),
+                            F.when(alone, F.col("text_hash")).alias("own_hash"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("least"))
+            .select(F.col("least.doc_id").alias("__id"), F.col("least.text_hash").alias("__hash")))
     rows = docs.withColumn("__text_hash", F.xxhash64("text"))
     on = F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash"))
     return (rows.join(kept, on).dropDuplicates(["doc_id", "__text_hash"])

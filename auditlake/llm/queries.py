@@ -82,7 +82,7 @@ def piece_encodings(spark: SparkSession, folder: str, model_file: str | None = N
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near copies of each document, with its links and exact copies."""
-    return near_copies.near_copy_classes(read_table(spark, folder, "documents")).drop("text_hash", "has_words")
+    return near_copies.near_copy_classes(read_table(spark, folder, "documents")).drop("text_hash", "root")
 
 
 def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
