@@ -4,7 +4,9 @@ Texts are lower-cased and reduced to words.  A few phrases are counted wherever
 words stand side by side.  Longer notices are searched with errors allowed: a notice
 with at most ``k`` wrong characters, cut into ``k + 1`` pieces, has one piece without
 an error.  So exact pieces point to the places worth a look, and a bounded-error
-regular expression verifies each of them and gives span and errors.
+regular expression verifies each of them and gives span and errors.  Most errors may
+lie in the words around a licence's name.  The name itself must be exact, or nearly so
+if it is long, since a few letters tell one licence from another.
 
 Null and empty texts have no words, no labels and score 0.  Repeated rows get equal
 results.  Overlapping finds of one notice are reported once.
@@ -50,6 +52,10 @@ NOTICES = {
 }
 #: One wrong character is allowed for so many characters of a notice.
 CHARS_PER_ERROR = 10
+#: Names in the notices that so many errors could turn into another licence's.
+NAMES = ("mit", "cc by", "apache", "mozilla", "eclipse")
+#: A name of so many characters may have one error.
+LONG_NAME = 6
 
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32
                for b in range(256))
@@ -64,6 +70,17 @@ SCHEMA = T.StructType([
         T.StructField("found", T.StringType()), T.StructField("errors", T.IntegerType())])))])
 
 
+def notice_pattern(notice: str, errors: int) -> str:
+    """Expression for a notice with ``errors`` in each part around the name, at most."""
+    name = next((n for n in NAMES if f" {n} " in f" {notice} "), None)
+    if not name:
+        return f"(?b)(?:{notice}){{e<={errors}}}"
+    before, _, after = f" {notice} ".partition(f" {name} ")
+    own = f"(?: {name} ){{e<=1}}" if len(name) >= LONG_NAME else f" {name} "
+    around = [f"(?:{part.strip()}){{e<={errors}}}" if part.strip() else "" for part in (before, after)]
+    return f"(?b){around[0]}{own}{around[1]}"
+
+
 @lru_cache(maxsize=1)
 def _matcher():
     """Automaton of the pieces, and a pattern and error bound per notice."""
@@ -71,7 +88,7 @@ def _matcher():
     at: dict[str, list] = {}
     for number, notice in enumerate(NOTICES):
         errors = len(notice) // CHARS_PER_ERROR
-        pattern = regex.compile(rf"(?b)(?:{notice}){{e<={errors}}}")
+        pattern = regex.compile(notice_pattern(notice, errors))
         notices.append((pattern, errors, len(notice)))
         cuts = [len(notice) * k // (errors + 1) for k in range(errors + 2)]
         for a, b in zip(cuts, cuts[1:]):
@@ -101,7 +118,7 @@ def fuzzy_notices(words: str) -> list[tuple[str, int, str, int]]:
         for number, offset in places:
             _, errors, size = notices[number]
             start = end + 1 - length - offset
-            a, b = max(0, start - errors), start + size + errors
+            a, b = max(0, start - errors - 1), start + size + errors + 1
             mine = windows.setdefault(number, [])
             if mine and a <= mine[-1][1]:
                 mine[-1][1] = max(mine[-1][1], b)
@@ -110,7 +127,7 @@ def fuzzy_notices(words: str) -> list[tuple[str, int, str, int]]:
     labels = list(NOTICES.values())
     return [(labels[number], m.start(), m[0].strip(), sum(m.fuzzy_counts))
             for number, mine in windows.items() for a, b in mine
-            for m in notices[number][0].finditer(words, a, b)]
+            for m in notices[number][0].finditer(words, a, b) if sum(m.fuzzy_counts) <= notices[number][1]]
 
 
 def scan_text(text: str | None) -> tuple:
