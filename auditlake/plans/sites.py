@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,20 +41,27 @@ def pooled_features(images: DataFrame, grid: int = GRID) -> DataFrame:
         .alias("x"))
 
 
-def training_table(spark: SparkSession, folder: str, n_sites: int = 5, alpha: float = 0.5,
+#: Rounds of federated averaging until the shared head has settled.
+ROUNDS = 50
+#: Label-skew shard columns and their Dirichlet alpha; a lower one is more skewed.
+SKEW_SHARDS = {"skew_shard_high": 0.1, "skew_shard_medium": 0.5, "skew_shard_low": 1.0}
+
+
+def training_table(spark: SparkSession, folder: str, n_sites: int = 5,
                    seed: int = 42) -> DataFrame:
-    """Screened images with split, uniform shard, label-skew shard and
+    """Screened images with split, uniform shard, a label-skew shard per level and
     standardised features; written once so every step reads a short plan."""
     split = xray.split_table(spark, folder, seed)
     train = split.filter(F.col("split") == "train")
     uni = splits.uniform_shards(train.select("image_path"), "image_path", n_sites, seed)
-    skew = xray.label_skew_shards(train.select("image_path", "label"), "image_path", "label",
-                                  n_sites, alpha, 4, seed).select(
-        "image_path", F.col("shard").alias("skew_shard"))
     feats = pooled_features(xray.curated(spark, folder)["screened"])
     table = (split.join(feats, "image_path")
-                  .join(uni.withColumnRenamed("shard", "uniform_shard"), "image_path", "left")
-                  .join(skew, "image_path", "left"))
+                  .join(uni.withColumnRenamed("shard", "uniform_shard"), "image_path", "left"))
+    for name, alpha in SKEW_SHARDS.items():
+        skew = xray.label_skew_shards(train.select("image_path", "label"), "image_path", "label",
+                                      n_sites, alpha, 4, seed)
+        table = table.join(skew.select("image_path", F.col("shard").alias(name)),
+                           "image_path", "left")
     dim = GRID * GRID
     stats = (table.filter(F.col("split") == "train")
                   .select(F.posexplode("x").alias("j", "v")).groupBy("j")
@@ -67,7 +75,7 @@ def training_table(spark: SparkSession, folder: str, n_sites: int = 5, alpha: fl
                                               s_arr, lambda a, b: a / b))
     out = scaled.select("image_path", F.col("label").alias("y"), "split", "site",
                         F.col("uniform_shard").cast("string").alias("uniform_shard"),
-                        F.col("skew_shard").cast("string").alias("skew_shard"), "x")
+                        *[F.col(c).cast("string").alias(c) for c in SKEW_SHARDS], "x")
     return materialize(out, "xray-training-table")
 
 
@@ -77,7 +85,7 @@ def _evaluate(holdout: DataFrame, weights: dict) -> DataFrame:
     return auc.join(sites.log_loss_by_model(scores), "model")
 
 
-def site_federated_training(spark: SparkSession, folder: str, rounds: int = 5,
+def site_federated_training(spark: SparkSession, folder: str, rounds: int = ROUNDS,
                             local_epochs: int = 3, seed: int = 42) -> DataFrame:
     """Per-round holdout loss and AUC of federated averaging over the
     uniform shards."""
@@ -108,7 +116,7 @@ def private_gradient_sum(spark: SparkSession, folder: str, clip: float = 1.0,
 
 
 def private_site_training(spark: SparkSession, folder: str, epsilon: float = 8.0,
-                          delta: float = 1e-5, rounds: int = 5, local_epochs: int = 3,
+                          delta: float = 1e-5, rounds: int = ROUNDS, local_epochs: int = 3,
                           clip: float = 1.0, seed: int | None = None) -> DataFrame:
     """Per-round holdout AUC of private federated training with a privacy
     ledger: the (epsilon, delta) spent after each round at the calibrated
@@ -132,8 +140,9 @@ def private_site_training(spark: SparkSession, folder: str, epsilon: float = 8.0
 
 
 SWEEP_EPSILONS = [1.0, 2.0, 4.0, 8.0, math.inf]
-SWEEP_ROUNDS = [3, 5]
-SWEEP_SHARDINGS = {"uniform": "uniform_shard", "label_skew": "skew_shard"}
+SWEEP_ROUNDS = [5, 10, 20, ROUNDS]
+SWEEP_SHARDINGS = {"uniform": "uniform_shard",
+                   **{f"label_skew_{alpha}": column for column, alpha in SKEW_SHARDS.items()}}
 
 
 def privacy_training_sweep(spark: SparkSession, folder: str, local_epochs: int = 3,
@@ -159,12 +168,12 @@ def privacy_training_sweep(spark: SparkSession, folder: str, local_epochs: int =
 
 
 def site_training_report(spark, folder) -> DataFrame:
-    """Images and positives per training site for both shardings."""
+    """Images and positives per training site for every sharding."""
     table = training_table(spark, folder).filter(F.col("split") == "train")
     parts = [table.groupBy(F.col(col).alias("site")).agg(
         F.count(F.lit(1)).alias("images"), F.sum("y").alias("positives"))
         .withColumn("sharding", F.lit(name)) for name, col in SWEEP_SHARDINGS.items()]
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ------------------------------------------------------------- transforms
