@@ -2,7 +2,7 @@
 
 The words of a source's documents, in a fixed order, are cut into blocks.  The output
 has shards of so many slots.  Each shard draws how many slots every source gets: the
-whole part of its expected share, and a multinomial draw for the rest.  A source's slots
+whole part of its expected share, and a stratified draw for the rest.  A source's slots
 are numbered across shards and mapped to its blocks by a pseudorandom permutation, a new
 one each time the source starts over.  Slots and blocks then meet by index.
 
@@ -59,7 +59,8 @@ def slot_counts(targets: DataFrame, total: int, block_words: int = BLOCK_WORDS)
     share = F.col("target") / F.sum("target").over(Window.partitionBy("shard"))
     rows = (shards.join(F.broadcast(targets.select("source", "target")))
             .withColumn("expected", share * F.col("size")).withColumn("whole", F.floor("expected")))
-    # The fractions of a shard lie side by side on a line; each slot left over draws a point on it.
+    # The fractions of a shard lie side by side on a line; each slot left over draws a point
+    # on its own unit of it, which keeps the counts nearer to the shares than free points would.
     shard = Window.partitionBy("shard")
     rest = F.col("expected") - F.col("whole")
     rows = rows.withColumns({
