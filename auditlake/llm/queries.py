@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import fingerprints, html_text, licenses, line_dedup, mixing, near_copies, pieces, quality_rules, quality_trees, toxicity
+from ..session import materialize
+from . import (alignment, fingerprints, html_text, licenses, line_dedup, mixing, near_copies, personal_data, pieces,
+               quality_rules, quality_trees, spelling, toxicity)
 from .labels import fold
 
 
@@ -96,3 +98,34 @@ def repeated_line_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return docs.join(gone, on, "left").select(
         docs["doc_id"], "n_lines", F.coalesce("removed", none).alias("removed"),
         F.size(F.coalesce("removed", none)).cast("long").alias("n_removed"))
+
+
+def token_alignment(spark: SparkSession, folder: str, byte_level_file: str | None = None,
+                    piece_file: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are.
+
+    The files default to ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR names.
+    """
+    tokenizers = alignment.read_tokenizers(byte_level_file, piece_file)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rows = alignment.align_tokens(docs, tokenizers).withColumns(
+        {"groups_sha256": digest, "row": F.monotonically_increasing_id()}).drop("groups")
+    return alignment.rate_links(materialize(rows, "aligned"), len(tokenizers.bytes_b)).select(
+        "doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of each document: numbers by kind, and all places."""
+    docs = personal_data.mark_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"))
+    always = F.filter("spans", lambda s: s["kind"].isin(personal_data.ALWAYS))
+    write = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return docs.select("doc_id", *map(count, personal_data.ALWAYS), F.sha2(write(always), 256).alias("base_sha256"),
+                       write(F.col("spans")).alias("spans"),
+                       F.coalesce(F.array_max(F.transform("spans", lambda s: s["score"])), F.lit(0.0)).alias("score"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words with their most frequent spelling variant."""
+    return spelling.variant_groups(spelling.word_counts(read_table(spark, folder, "documents")))
