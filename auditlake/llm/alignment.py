@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -31,15 +31,18 @@ from .labels import BROADCAST_ROWS
 #: Letters encoded at once, and links of one group that are listed one by one.
 BATCH_LETTERS, LISTED_LINKS = 1_000_000, 1_000_000
 
+#: Where byte-level vocabularies of this kind cut a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 SCHEMA = T.StructType([*(T.StructField(n, T.LongType()) for n in COUNTS), T.StructField("groups", T.StringType()),
                        T.StructField("pairs", T.ArrayType(T.LongType())), T.StructField("links", T.ArrayType(T.LongType()))])
 
 
 class Tokenizers(NamedTuple):
-    """The files of both tokenizers, the bytes of each id, and what a process built from them."""
+    """Merge ranks of the first, the second's file, the bytes of each id, and what a process built from them."""
 
-    byte_level: str
+    ranks: dict[bytes, int]
     pieces: bytes
     bytes_a: list[bytes]
     bytes_b: list[bytes]
@@ -57,45 +60,52 @@ def byte_alphabet() -> dict[str, int]:
 
 
 def read_tokenizers(byte_level_file: str | None = None, piece_file: str | None = None) -> Tokenizers:
-    """Both vocabularies; the files default to those in the folder that TOKENIZER_DIR names."""
+    """Both vocabularies; the files default to those in the folder that TOKENIZER_DIR names.
+
+    An id of the byte-level vocabulary must be its entry's merge rank, as when entries are
+    numbered while they are learnt.
+    """
     from sentencepiece import SentencePieceProcessor
 
     default = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
     with open(byte_level_file or default("byte_bpe_50k.json"), encoding="utf-8") as file:
-        byte_level = file.read()
+        byte_level = json.load(file)
     with open(piece_file or default("piece_bpe_32k.model"), "rb") as file:
         pieces = file.read()
-    alphabet, entries = byte_alphabet(), json.loads(byte_level)["model"]["vocab"]
+    alphabet, entries = byte_alphabet(), byte_level["model"]["vocab"]
+    special = {t["id"] for t in byte_level["added_tokens"]}
+    merged = [entries["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in byte_level["model"]["merges"]]
+    if merged != sorted(merged) or not byte_level["pre_tokenizer"].get("use_regex"):
+        raise ValueError("the ids of this byte-level vocabulary are not its merge ranks, or it splits texts in another way")
     bytes_a = [b""] * (max(entries.values()) + 1)
     for entry, i in entries.items():
         bytes_a[i] = bytes(alphabet[c] for c in entry)
+    ranks = {entry: i for i, entry in enumerate(bytes_a) if i not in special}
     model = SentencePieceProcessor(model_proto=pieces)
     names = map(model.id_to_piece, range(model.get_piece_size()))
     bytes_b = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
                for i, name in enumerate(names)]
-    return Tokenizers(byte_level, pieces, bytes_a, bytes_b, {})
+    return Tokenizers(ranks, pieces, bytes_a, bytes_b, {})
 
 
 class Aligner:
     """Encodes texts with both tokenizers and groups their tokens."""
 
     def __init__(self, files: Tokenizers) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one thread for each Spark task
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_str(files.byte_level)
-        self.a.encode_special_tokens = True
+        self.a = Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=files.ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=files.pieces)
         self.bytes_a, self.bytes_b = files.bytes_a, files.bytes_b
+        self.sizes_a, self.sizes_b = list(map(len, files.bytes_a)), list(map(len, files.bytes_b))
         self.names = [f"{i}{mark}" for side, marks in ((files.bytes_a, ",|"), (files.bytes_b, ",;"))
                       for i in range(len(side)) for mark in marks]
 
     def encode(self, texts: list[str]):
         """Ids of both tokenizers for each text; none if their bytes aren't those of the text."""
-        ids_a = [e.ids for e in self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)]
-        for text, a, b in zip(texts, ids_a, self.b.encode(texts, num_threads=1)):
-            whole = b" " + text.encode()
+        for text, b in zip(texts, self.b.encode(texts, num_threads=1)):
+            a, whole = self.a.encode_ordinary(" " + text), b" " + text.encode()
             same = text and whole == b"".join(map(self.bytes_a.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b))
             yield (a, b) if same else ([], [])
 
@@ -103,7 +113,7 @@ class Aligner:
         """One row of :data:`SCHEMA` for the ids of a text."""
         if not a:
             return 0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)
-        cuts_a, cuts_b = common_cuts(a, b, self.bytes_a, self.bytes_b)
+        cuts_a, cuts_b = common_cuts(a, b, self.sizes_a, self.sizes_b)
         a, b = np.array(a), np.array(b)
         pairs, links = linked_ids(a, b, cuts_a, cuts_b, len(self.bytes_b))
         return len(a), len(b), len(cuts_a), int(links.sum()), self.write(a, b, cuts_a, cuts_b), pairs, links
@@ -119,12 +129,12 @@ class Aligner:
         return "".join(map(self.names.__getitem__, out.tolist()))[:-1]
 
 
-def common_cuts(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def common_cuts(a: list[int], b: list[int], sizes_a: list[int], sizes_b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each list end at or before each place where both lists have an end."""
-    ends_a = {end: k for k, end in enumerate(accumulate(len(bytes_a[i]) for i in a), 1)}
-    ends_b = {end: k for k, end in enumerate(accumulate(len(bytes_b[i]) for i in b), 1)}
+    ends_a = dict(zip(accumulate(map(sizes_a.__getitem__, a)), count(1)))
+    ends_b = dict(zip(accumulate(map(sizes_b.__getitem__, b)), count(1)))
     common = sorted(ends_a.keys() & ends_b.keys())
-    return np.array([ends_a[end] for end in common]), np.array([ends_b[end] for end in common])
+    return np.array(list(map(ends_a.get, common))), np.array(list(map(ends_b.get, common)))
 
 
 def linked_ids(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray, size_b: int) -> tuple[np.ndarray, np.ndarray]:

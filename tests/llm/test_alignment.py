@@ -1,9 +1,12 @@
 """Alignment of two tokenizers against a plain walk along both id lists."""
 
+import os
 from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from auditlake.llm import alignment
 
@@ -11,13 +14,18 @@ TEXTS = [None, "", " ", "one", "one", "Hello, world! <|endoftext|> </s> <s>", "
          "the the the the", "ab" * 3000, "\x00\x1f", "1234567890 " * 5, "🏳️‍🌈🏳️‍🌈", "Straße ﬁ Ⅷ"]
 
 
+FOLDER = os.environ["TOKENIZER_DIR"]
+BYTE_LEVEL = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+BYTE_LEVEL.encode_special_tokens = True
+PIECES = SentencePieceProcessor(model_file=os.path.join(FOLDER, "piece_bpe_32k.model"))
+
+
 def plain_groups(text, tokenizers):
     """Groups of ids that end where a token of the other list ends as well."""
-    aligner = alignment.Aligner(tokenizers)
     if not text:
         return []
-    a = aligner.a.encode(" " + text, add_special_tokens=False).ids
-    b = aligner.b.encode(text)
+    a = BYTE_LEVEL.encode(" " + text, add_special_tokens=False).ids
+    b = PIECES.encode(text)
     if any(b"".join(side[i] for i in ids) != (" " + text).encode()
            for side, ids in ((tokenizers.bytes_a, a), (tokenizers.bytes_b, b))):
         return []
@@ -76,3 +84,12 @@ def test_large_groups_count_every_link():
         pairs, links = alignment.linked_ids(a, b, cuts_a, cuts_b, 7)
         alignment.LISTED_LINKS = old
         assert dict(zip(pairs.tolist(), links.tolist())) == want
+
+
+def test_ids_equal_those_of_the_tokenizers_library():
+    aligner = alignment.Aligner(alignment.read_tokenizers())
+    rng = np.random.default_rng(8)
+    parts = ["the", "ing", " ", "  ", "\n", "\t", "é", "日本", "😀", "'s", "'LL", "12", "\u00a0", "\u2028", "\x85", "ß", "aaa", "-", "…", "\u0301"]
+    texts = ["".join(rng.choice(parts, rng.integers(1, 30))) for _ in range(3000)] + ["a" * 20_000, " " * 20_000]
+    for text in texts:
+        assert aligner.a.encode_ordinary(text) == BYTE_LEVEL.encode(text, add_special_tokens=False).ids
