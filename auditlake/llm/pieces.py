@@ -12,7 +12,7 @@ nothing after such a neighbour and infinity after any other, and the tropical sh
 path is the only one with a finite cost.  It equals the SentencePiece library's ids.
 
 No piece continues past a word's end, so a text's path is put together from those of
-its words, and each task remembers the words it met lately.
+its words, and each Python worker remembers the words it met lately, from task to task.
 
 Null texts give null ids, empty texts none.  Decoding restores every text exactly, white
 space included; null ids give null.  Ids outside the vocabulary raise an error.
@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from ..functions.shipping import ship_by_value
 
 SPACE = "▁"
-#: Words whose paths a task remembers, at most, and the longest such word.
-MOST_WORDS, LONGEST_WORD = 500_000, 60
+#: Words after which a worker's memory is put aside for a new one, and the longest such word.
+MOST_WORDS, LONGEST_WORD = 400_000, 60
 _WORD = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 
 
@@ -67,9 +67,10 @@ def read_vocabulary(model_file: str) -> Vocabulary:
 class Transducer(dict):
     """Paths of words, as the bytes of their 32-bit ids; found when first asked for."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary | tuple) -> None:
         super().__init__()
         self.ids, self.ranks, self.first_byte = vocabulary
+        self.before: dict[str, bytes] = {}
         self.costless: dict[tuple[str, str], bool] = {}
         self.formed: dict[str, tuple[list, list] | None] = {}
         self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
@@ -167,9 +168,10 @@ class Transducer(dict):
         return np.array([self.first_byte + b for b in char.encode("utf-8", "surrogatepass")], np.int32).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        found = self.straight_path(word) or self.shortest_path(word)
+        found = self.before.get(word) or self.straight_path(word) or self.shortest_path(word)
         if len(word) <= LONGEST_WORD:
             if len(self) >= MOST_WORDS:
+                self.before = dict(self)
                 self.clear()
             self[word] = found
         return found
@@ -189,21 +191,20 @@ class Transducer(dict):
         return out
 
 
-_MACHINES: dict[int, Transducer] = {}
-
-
 def _machine(shipped) -> Transducer:
-    """The transducer of a broadcast vocabulary, built once per Python process."""
-    vocabulary = shipped.value
-    if id(vocabulary) not in _MACHINES:
-        _MACHINES.clear()
-        _MACHINES[id(vocabulary)] = Transducer(vocabulary)
-    return _MACHINES[id(vocabulary)]
+    """The transducer of a broadcast vocabulary, built once per Python worker.
+
+    It is kept inside the broadcast value, which outlives a task; the module's own variables don't.
+    """
+    vocabulary, built = shipped.value
+    if not built:
+        built.append(Transducer(vocabulary))
+    return built[0]
 
 
 def piece_ids(spark: SparkSession, text: str | Column, vocabulary: Vocabulary) -> Column:
     """The ids of a text column as an array."""
-    shipped = spark.sparkContext.broadcast(vocabulary)
+    shipped = spark.sparkContext.broadcast((tuple(vocabulary), []))
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
