@@ -32,8 +32,14 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     return big.join(small, on, how)
 
 
-def enrich(fact: DataFrame, dim: DataFrame, on, cols) -> DataFrame:
-    """Many-to-one left join of selected dimension columns (one dim row per key)."""
+def enrich(fact: DataFrame, dim: DataFrame, on, cols, found: str | None = None) -> DataFrame:
+    """Many-to-one left join of selected dimension columns (one dim row per key).
+
+    ``found`` names a column that tells whether the key has a dimension row.
+    """
     keys = [on] if isinstance(on, str) else list(on)
     dim = dim.dropDuplicates(keys).select(*keys, *cols)
-    return fact.join(dim, keys, "left")
+    if not found:
+        return fact.join(dim, keys, "left")
+    joined = fact.join(dim.withColumn(found, F.lit(True)), keys, "left")
+    return joined.withColumn(found, F.coalesce(found, F.lit(False)))

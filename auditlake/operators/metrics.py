@@ -256,6 +256,36 @@ def leaderboard(df: DataFrame) -> DataFrame:
              .withColumn("is_best", F.col("rank") == 1))
 
 
+def calibration(df: DataFrame, bins: int = 10, groups=("model",)) -> DataFrame:
+    """Reliability table: per score bin of equal width, the mean score against the observed rate.
+
+    A bin holds its lower edge, the last one also a score of 1.  ``brier`` (mean squared error) and
+    ``ece`` (mean gap, weighted by rows) are those of all the group's rows.
+    """
+    groups = list(groups)
+    edge = sum(((F.col("p") >= k / bins).cast("int") for k in range(1, bins)), F.lit(0))
+    rows = df.groupBy(*groups, edge.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_score"), F.avg(F.col("y").cast("double")).alias("observed_rate"),
+        F.sum(F.pow(F.col("p") - F.col("y"), 2)).alias("_squares")).withColumn("gap", F.col("mean_score") - F.col("observed_rate"))
+    whole = Window.partitionBy(*groups)  # at most ``bins`` rows each
+    share = lambda c: F.sum(c).over(whole) / F.sum("n").over(whole)
+    return rows.select(*groups, "bin", "n", "mean_score", "observed_rate", "gap", share("_squares").alias("brier"),
+                       share(F.abs("gap") * F.col("n")).alias("ece"))
+
+
+def site_weighted(df: DataFrame, site: str = "site", names=("log_loss", "accuracy", "auc")) -> DataFrame:
+    """Each model's metrics averaged over its sites by their rows, beside the same metric over all rows.
+
+    A site without a value counts as 0 and keeps its rows in the divisor.
+    """
+    long = lambda rows, keys: rows.unpivot([*keys, "n"], list(names), "metric", "value")
+    sites = long(log_loss(df, ("model", site)), ["model", site]).groupBy("model", "metric").agg(
+        (F.sum(F.col("n") * F.coalesce("value", F.lit(0.0))) / F.sum("n")).alias("weighted"),
+        F.count(F.lit(1)).alias("sites"), F.count_if(F.col("value").isNull()).alias("sites_undefined"))
+    pooled = long(log_loss(df), ["model"]).select("model", "metric", F.col("value").alias("pooled"))
+    return sites.join(pooled, ["model", "metric"]).select("model", "metric", "weighted", "pooled", "sites", "sites_undefined")
+
+
 def mcnemar_pairs(df: DataFrame, models: list[str], key: str = "encounter_id") -> DataFrame:
     """McNemar test for every model pair on the keys both scored.
 

@@ -16,6 +16,7 @@ tables of (task, model, replicate) partial sums -- not rows x replicates.
 from __future__ import annotations
 
 import math
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -350,4 +351,35 @@ def permutation_test(df: DataFrame, n_perm: int = 500, seed: int = 42) -> DataFr
                       "p_value", F.col("n_permutations").cast("long"))
 
 
+def accuracy_interval(n: int, hits: int, replicates: int, seed: int, level: float = 0.95) -> tuple[float, float]:
+    """Percentile interval of the share of hits over resamples of all ``n`` rows.
+
+    A resample's hits are a binomial draw, so ``n`` draws with replacement need no row.
+    """
+    shares = np.random.default_rng(seed).binomial(n, hits / n, replicates) / n
+    low, high = np.percentile(shares, [50 * (1 - level), 50 * (1 + level)])
+    return float(low), float(high)
+
+
+def interval_comparison(df: DataFrame, baseline: str = "majority", replicates: int = 1000, seed: int = 42) -> DataFrame:
+    """Models ranked by accuracy, with bootstrap intervals and whether they meet the baseline's.
+
+    Only one row of counts per model is resampled.  Without the baseline model, ``overlaps_baseline``
+    is null.
+    """
+    @F.pandas_udf("lower double, upper double")
+    def interval(model: pd.Series, n: pd.Series, hits: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([accuracy_interval(a, b, replicates, seed + crc32(str(m).encode())) for m, a, b in zip(model, n, hits)],
+                            columns=["lower", "upper"])
+
+    counts = df.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("pred") == F.col("y")).alias("hits"))
+    rows = counts.withColumn("i", interval("model", "n", "hits")).select(
+        "model", "n", (F.col("hits") / F.col("n")).alias("accuracy"), "i.*")
+    all_models = Window.partitionBy()  # one row per model
+    own = lambda c: F.max(F.when(F.col("model") == baseline, F.col(c))).over(all_models)
+    return rows.select("model", "n", "accuracy", "lower", "upper", (F.col("upper") - F.col("lower")).alias("ci_width"),
+                       ((F.col("lower") <= own("upper")) & (F.col("upper") >= own("lower"))).alias("overlaps_baseline"),
+                       F.row_number().over(Window.orderBy(F.col("accuracy").desc(), "model")).cast("int").alias("rank"))
+
+
 ship_by_value(__name__)

@@ -63,6 +63,21 @@ def model_leaderboard(spark, folder):
     return metrics.leaderboard(scores(spark, folder))
 
 
+def model_calibration(spark, folder):
+    """Whether scores can be read as probabilities: reliability table, Brier score and calibration error."""
+    return metrics.calibration(scores(spark, folder))
+
+
+def site_weighted_metrics(spark, folder):
+    """Each site's own evaluation combined into one figure per model and metric."""
+    return metrics.site_weighted(scores(spark, folder))
+
+
+def model_interval_comparison(spark, folder):
+    """Models by accuracy, with intervals compared with the majority baseline's."""
+    return resample.interval_comparison(scores(spark, folder))
+
+
 def mcnemar_model_pairs(spark, folder):
     df = scores(spark, folder)
     return metrics.mcnemar_pairs(df, model_names(df))
