@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlake.functions.shipping import ship_by_value
-from auditlake.operators import metrics, sites, splits
+from auditlake.operators import central, metrics, privacy, sites, splits
 from auditlake.plans import xray
-from auditlake.session import materialize
+from auditlake.session import materialize, run_folder
 
 GRID = 8
 
@@ -47,21 +46,11 @@ ROUNDS = 50
 SKEW_SHARDS = {"skew_shard_high": 0.1, "skew_shard_medium": 0.5, "skew_shard_low": 1.0}
 
 
-def training_table(spark: SparkSession, folder: str, n_sites: int = 5,
-                   seed: int = 42) -> DataFrame:
-    """Screened images with split, uniform shard, a label-skew shard per level and
-    standardised features; written once so every step reads a short plan."""
+def feature_table(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Screened images with label ``y``, split, site and features ``x``, standardised on the
+    training images; written once so every step reads a short plan."""
     split = xray.split_table(spark, folder, seed)
-    train = split.filter(F.col("split") == "train")
-    uni = splits.uniform_shards(train.select("image_path"), "image_path", n_sites, seed)
-    feats = pooled_features(xray.curated(spark, folder)["screened"])
-    table = (split.join(feats, "image_path")
-                  .join(uni.withColumnRenamed("shard", "uniform_shard"), "image_path", "left"))
-    for name, alpha in SKEW_SHARDS.items():
-        skew = xray.label_skew_shards(train.select("image_path", "label"), "image_path", "label",
-                                      n_sites, alpha, 4, seed)
-        table = table.join(skew.select("image_path", F.col("shard").alias(name)),
-                           "image_path", "left")
+    table = split.join(pooled_features(xray.curated(spark, folder)["screened"]), "image_path")
     dim = GRID * GRID
     stats = (table.filter(F.col("split") == "train")
                   .select(F.posexplode("x").alias("j", "v")).groupBy("j")
@@ -73,10 +62,22 @@ def training_table(spark: SparkSession, folder: str, n_sites: int = 5,
     s_arr = F.array(*[F.lit(float(v)) for v in std])
     scaled = table.withColumn("x", F.zip_with(F.zip_with("x", m_arr, lambda a, b: a - b),
                                               s_arr, lambda a, b: a / b))
-    out = scaled.select("image_path", F.col("label").alias("y"), "split", "site",
-                        F.col("uniform_shard").cast("string").alias("uniform_shard"),
-                        *[F.col(c).cast("string").alias(c) for c in SKEW_SHARDS], "x")
-    return materialize(out, "xray-training-table")
+    return materialize(scaled.select("image_path", F.col("label").alias("y"), "split", "site", "x"), "xray-features")
+
+
+def training_table(spark: SparkSession, folder: str, n_sites: int = 5, seed: int = 42,
+                   skews: dict[str, float] | None = None) -> DataFrame:
+    """The feature table with the training images' uniform shard, and a label-skew shard for
+    each column of ``skews``."""
+    table = feature_table(spark, folder, seed)
+    train = table.filter(F.col("split") == "train")
+    shards = {"uniform_shard": splits.uniform_shards(train.select("image_path"), "image_path", n_sites, seed)}
+    for name, alpha in (skews or {}).items():
+        shards[name] = xray.label_skew_shards(train.select("image_path", F.col("y").alias("label")), "image_path",
+                                              "label", n_sites, alpha, 4, seed)
+    for name, rows in shards.items():
+        table = table.join(rows.select("image_path", F.col("shard").cast("string").alias(name)), "image_path", "left")
+    return materialize(table, "xray-training-table")
 
 
 def _evaluate(holdout: DataFrame, weights: dict) -> DataFrame:
@@ -149,7 +150,7 @@ def privacy_training_sweep(spark: SparkSession, folder: str, local_epochs: int =
                            seed: int | None = 42) -> DataFrame:
     """Holdout AUC for every (epsilon, rounds, sharding) combination; all
     configurations share each distributed gradient pass."""
-    table = training_table(spark, folder)
+    table = training_table(spark, folder, skews=SKEW_SHARDS)
     train = table.filter(F.col("split") == "train")
     holdout = table.filter(F.col("split") == "test")
     configs, meta = [], {}
@@ -167,13 +168,27 @@ def privacy_training_sweep(spark: SparkSession, folder: str, local_epochs: int =
                                        "holdout_auc double, holdout_loss double")
 
 
-def site_training_report(spark, folder) -> DataFrame:
-    """Images and positives per training site for every sharding."""
-    table = training_table(spark, folder).filter(F.col("split") == "train")
-    parts = [table.groupBy(F.col(col).alias("site")).agg(
-        F.count(F.lit(1)).alias("images"), F.sum("y").alias("positives"))
-        .withColumn("sharding", F.lit(name)) for name, col in SWEEP_SHARDINGS.items()]
-    return reduce(DataFrame.unionByName, parts)
+def xray_central_training(spark: SparkSession, folder: str, epochs: int = 50, patience: int = 10) -> DataFrame:
+    """One linear classifier on the training images of all sites: the history of its epochs.
+
+    The best epoch's parameters are written, read again and used to score the test images; the
+    scores and the history are written beside them.
+    """
+    table = feature_table(spark, folder)
+    fitted = central.fit_head(table, GRID * GRID, epochs, patience)
+    base = run_folder(spark, "xray-central-training")
+    spark.createDataFrame([(fitted.best_epoch, fitted.weights)], "epoch int, weights array<double>").write.parquet(base + "/parameters")
+    saved = spark.read.parquet(base + "/parameters").first()["weights"]
+    test = table.filter(F.col("split") == "test")
+    sites.score_rows(test, {"central": saved}, "image_path").drop("model").write.parquet(base + "/test_scores")
+    fitted.history.write.parquet(base + "/history")
+    return spark.read.parquet(base + "/history")
+
+
+def site_privacy_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The noise that each site needs to train within the privacy budget, and what each round spends."""
+    images = xray.curated(spark, folder)["screened"]
+    return privacy.privacy_ledger(images.groupBy("site").agg(F.count(F.lit(1)).alias("n")))
 
 
 # ------------------------------------------------------------- transforms
