@@ -324,19 +324,19 @@ def time_split(master: DataFrame, cutoff: str = SPLIT_CUTOFF,
                   .otherwise("test"))
 
 
-#: Columns of the fact table that no model of a target may use: the targets, and what they derive from.
-FORBIDDEN = {
-    "review_score": TARGETS[:1],
-    "is_late": ["is_late", "delivery_delay_days", "days_to_deliver", "order_delivered_customer_date",
-                "review_score"],
+#: Columns of the fact table that tell a target's value or are only known with it.
+DERIVED = {
+    "review_score": [],
+    "is_late": ["delivery_delay_days", "days_to_deliver", "order_delivered_customer_date"],
 }
 
 
-def check_features(features, forbidden=TARGETS):
-    """Reject feature lists that contain a target or a target-derived column."""
-    bad = [f for f in features if f in forbidden]
+def check_features(features, target: str | None = None) -> list[str]:
+    """Reject feature lists that contain a target or a column derived from ``target`` (None: from any)."""
+    derived = [c for t, columns in DERIVED.items() if target in (None, t) for c in columns]
+    bad = [f for f in features if f in TARGETS + derived]
     if bad:
-        raise ValueError(f"feature list contains targets: {bad}")
+        raise ValueError(f"features give away a target: {bad}")
     return list(features)
 
 
@@ -379,7 +379,7 @@ def standard_scale(df: DataFrame, train: DataFrame, columns) -> DataFrame:
 
 def shop_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
     """Standard-scaled review-model features, long form (order, feature, z)."""
-    feats = check_features(REVIEW_FEATURES)
+    feats = check_features(REVIEW_FEATURES, "review_score")
     rows = fact_table(spark, folder).filter(F.col("review_score").isNotNull())
     for c in feats:
         rows = rows.filter(F.col(c).isNotNull())

@@ -39,10 +39,6 @@ def xray_manifest(spark, folder):
     return kept
 
 
-def manifest_report(spark, folder):
-    return images.manifest(corpus(spark, folder))[1]
-
-
 def valid_images(spark, folder) -> tuple[DataFrame, DataFrame]:
     raw = corpus(spark, folder)
     kept, _ = images.manifest(raw)
@@ -56,10 +52,6 @@ def xray_validate(spark, folder):
     return kept.select("image_path", "label", "site", "height", "width")
 
 
-def xray_rejects(spark, folder):
-    return valid_images(spark, folder)[1]
-
-
 def curated(spark: SparkSession, folder: str) -> dict:
     """Unique and screened images, written once per session."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"),
@@ -133,10 +125,15 @@ def train_images(spark, folder) -> DataFrame:
 def xray_uniform_shards(spark, folder, n_shards: int = 5, seed: int = 42):
     shards = splits.uniform_shards(train_images(spark, folder).select("image_path"),
                                    "image_path", n_shards, seed)
-    check = shard_coverage(shards, split_table(spark, folder)).first()
+    return require_coverage(shards, split_table(spark, folder)).select("image_path", "shard")
+
+
+def require_coverage(shards: DataFrame, split: DataFrame) -> DataFrame:
+    """``shards``, if they hold every training image once and no other; an error otherwise."""
+    check = shard_coverage(shards, split).first()
     if not check["ok"]:
-        raise ValueError(f"shards overlap or miss training images: {check.asDict()}")
-    return shards.select("image_path", "shard")
+        raise ValueError(f"shards overlap, miss training images or hold others: {check.asDict()}")
+    return shards
 
 
 def shard_coverage(shards: DataFrame, split: DataFrame) -> DataFrame:
@@ -211,8 +208,8 @@ def label_skew_shards(df: DataFrame, key: str, label: str, n_shards: int = 5,
 def xray_label_skew_shards(spark, folder, n_shards: int = 5, alpha: float = 0.5,
                            min_size: int = 4, seed: int = 42):
     train = train_images(spark, folder).select("image_path", "label")
-    return label_skew_shards(train, "image_path", "label", n_shards, alpha, min_size,
-                             seed).select("image_path", "label", "shard")
+    shards = label_skew_shards(train, "image_path", "label", n_shards, alpha, min_size, seed)
+    return require_coverage(materialize(shards, "label-skew-shards"), split_table(spark, folder)).select("image_path", "shard")
 
 
 def site_weighted_average(spark, folder, height: int = 32, width: int = 32):

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditlake.functions.columns import parse_strict_timestamp
-from auditlake.operators import metrics, stats
-from auditlake.plans import heart, xray
+from auditlake.operators import metrics, models, stats
+from auditlake.plans import heart, shop, xray
 from auditlake.streaming.order_status import order_status_stream
 
 
@@ -52,3 +52,27 @@ def test_a_rewritten_table_is_read_anew(spark, sf001, tmp_path):
     before = heart.heart_clean(spark, str(tmp_path)).count()
     raw.where(F.col("age") > 60).write.mode("overwrite").parquet(table)
     assert 0 < heart.heart_clean(spark, str(tmp_path)).count() < before
+
+
+def test_features_that_give_away_a_target_are_rejected():
+    assert shop.check_features(["order_value", "delivery_delay_days"], "review_score")
+    for feature, target in (("is_late", "review_score"), ("review_score", "is_late"), ("delivery_delay_days", "is_late"),
+                            ("days_to_deliver", None), ("review_score", None)):
+        with pytest.raises(ValueError):
+            shop.check_features(["order_value", feature], target)
+
+
+def test_shards_must_hold_each_training_image_once(spark):
+    split = spark.createDataFrame([("a", "train"), ("b", "train"), ("c", "test")], "image_path string, split string")
+    shards = lambda rows: spark.createDataFrame(rows, "image_path string, shard int")
+    assert xray.require_coverage(shards([("a", 0), ("b", 1)]), split).count() == 2
+    for rows in ([("a", 0)], [("a", 0), ("b", 1), ("b", 0)], [("a", 0), ("b", 1), ("c", 1)]):
+        with pytest.raises(ValueError):
+            xray.require_coverage(shards(rows), split)
+
+
+def test_boosted_classes_learn_more_than_two_classes(spark):
+    rows = [(float(k % 40), float(k % 7), float(k % 40 // 14)) for k in range(400)]
+    frame = spark.createDataFrame(rows, "a double, b double, label double")
+    fitted = models.pipeline(["a", "b"], "boosted_classes", "label", n_trees=3, max_depth=3).fit(frame)
+    assert fitted.transform(frame).where("prediction = label").count() == 400
