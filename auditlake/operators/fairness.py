@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlake.operators.metrics import (confusion_counts, ranking_metrics, score_counts,
                                          threshold_metrics, youden)
+from auditlake.operators.rank import exact_quantiles
 
 
 def subgroup_metrics(df: DataFrame, group: str, min_n: int = 10,
@@ -74,9 +75,9 @@ def outcome_tag(y: str = "y", pred: str = "pred") -> F.Column:
 
 def outcome_summary(df: DataFrame) -> DataFrame:
     tagged = df.withColumn("tag", outcome_tag()).filter(F.col("tag").isNotNull())
+    quartiles = exact_quantiles(tagged, ["model", "tag"], "p", [0.25, 0.5, 0.75], "_q")
     return tagged.groupBy("model", "tag").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p"),
-        F.percentile("p", [0.25, 0.5, 0.75]).alias("_q")).select(
+        F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_p")).join(quartiles, ["model", "tag"]).select(
         "model", "tag", F.col("n").cast("long"), "mean_p", F.element_at("_q", 1).alias("q1"),
         F.element_at("_q", 2).alias("median"), F.element_at("_q", 3).alias("q3"))
 

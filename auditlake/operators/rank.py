@@ -187,6 +187,31 @@ def grouped_running_totals(df: DataFrame, groups: list[str], order_by: list[Colu
     return out.select(*df.columns, *outs)
 
 
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float],
+                    out: str = "quantiles") -> DataFrame:
+    """Per group, the array ``out`` of exact quantiles, interpolated at ``p * (n - 1)``; nulls don't count.
+
+    ``percentile`` gathers a counter per distinct value in one task.  Here the counts are summed up in
+    sorted order over all tasks, and each group only picks the values at the places it needs.
+    """
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).cast("double").alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = grouped_running_totals(counts, groups, [F.col("_value")], ["_n"], ["_upto"])
+    sizes = ranked.groupBy(*(F.col(g).alias(f"_g{i}") for i, g in enumerate(groups))).agg(F.sum("_n").alias("_size"))
+    same = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)]
+    ranked = ranked.join(sizes, same)
+    place = [F.lit(float(p)) * (F.col("_size") - 1) for p in probs]
+
+    def at(index):
+        return F.max(F.when((F.col("_upto") - F.col("_n") <= index) & (index < F.col("_upto")), F.col("_value")))
+
+    picked = ranked.groupBy(*groups).agg(*(c for i, h in enumerate(place) for c in (
+        at(F.floor(h)).alias(f"_low{i}"), at(F.ceil(h)).alias(f"_high{i}"), F.max(h - F.floor(h)).alias(f"_part{i}"))))
+    between = [F.when(F.col(f"_part{i}") == 0, F.col(f"_low{i}")).otherwise(
+        (1 - F.col(f"_part{i}")) * F.col(f"_low{i}") + F.col(f"_part{i}") * F.col(f"_high{i}")) for i in range(len(probs))]
+    return picked.select(*groups, F.array(*between).alias(out))
+
+
 def quantile_bin(position, n, k: int) -> Column:
     """Quantile score of the ``position``-th of ``n`` ranked rows in ``k`` bins:
     max(1, ceil((position - 1) * k / (n - 1))) in exact integer arithmetic,

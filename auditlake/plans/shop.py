@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from auditlake.functions.columns import exact_sum, floor_days, round_half_up
 from auditlake.operators import commerce, profile, reports, rfm
-from auditlake.operators.rank import running_totals
+from auditlake.operators.rank import exact_quantiles, running_totals
 from auditlake.operators.splits import sample_n
 from auditlake.session import materialize, run_folder
 from auditlake.sources import files, stage
@@ -393,14 +393,13 @@ def shop_scaled_features(spark: SparkSession, folder: str) -> DataFrame:
 def robust_scale(df: DataFrame, columns, suffix: str = "_rs") -> DataFrame:
     """(x - median) / IQR per column with interpolated quartiles; IQR 0 -> 1.
 
-    Quartiles are exact (``percentile`` keeps one counter per distinct value,
-    merged across partitions); the nine numbers are applied as literals.
+    The exact quartiles of all columns come from one sorted pass; the nine numbers are applied as literals.
     """
-    q = df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q_{i}")
-                 for i, c in enumerate(columns)]).first()
+    values = df.select(*(F.col(c).cast("double").alias(c) for c in columns)).unpivot([], list(columns), "measure", "value")
+    q = {r["measure"]: r["quantiles"] for r in exact_quantiles(values, ["measure"], "value", [0.25, 0.5, 0.75]).collect()}
     out = df
-    for i, c in enumerate(columns):
-        q1, med, q3 = q[f"q_{i}"] or (None, None, None)
+    for c in columns:
+        q1, med, q3 = q.get(c) or (None, None, None)
         iqr = None if q1 is None else q3 - q1
         scale = 1.0 if not iqr else iqr
         out = out.withColumn(f"{c}{suffix}",

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from auditlake.operators.rank import exact_quantiles
 from auditlake.operators.resample import (bootstrap_intervals, replicate_metrics,
                                           replicate_weights)
 
@@ -111,3 +112,13 @@ def test_replicate_metrics_with_tie_runs_across_weight_chunks(spark, monkeypatch
     for b, group in by_b.items():
         for m, v in _weighted_metrics(group).items():
             assert got[b][m] == pytest.approx(v, abs=1e-9), (b, m)
+
+
+def test_exact_quantiles_match_numpy_with_one_value_in_most_rows(spark):
+    rng = np.random.default_rng(11)
+    groups = {"a": np.r_[np.full(300, 2.5), rng.normal(0, 9, 100)], "b": rng.integers(0, 3, 7), "c": np.array([4.0]), None: rng.normal(0, 1, 50)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [("a", None), ("d", None)]
+    found = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", [0.0, 0.25, 0.5, 0.9, 1.0]).collect()
+    assert {r["g"] for r in found} == set(groups)
+    for r in found:
+        assert r["quantiles"] == pytest.approx(np.quantile(groups[r["g"]], [0.0, 0.25, 0.5, 0.9, 1.0]))
