@@ -15,6 +15,9 @@ same id and text, each counts as the same document.  Null ids come first.
 
 from __future__ import annotations
 
+from itertools import chain
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -25,38 +28,94 @@ from ..functions.shipping import ship_by_value
 from ..session import materialize
 from . import text as tx
 from .labels import BROADCAST_ROWS
-from .near_copies import _WORDS, BLOCK, GROUP_ROWS, SHINGLE_WORDS, THRESHOLD, node_of
+from .near_copies import _WORDS, BLOCK, GROUP_ROWS, SHINGLE_WORDS, THRESHOLD
 
+#: Slots of tokens that are counted together, and the part of them that one row holds.
 RARITY_BITS, SLICE_BITS = 20, 16
+#: Words whose lines are read at once.
+AT_ONCE = 500_000
+
+_LINE_WORDS = _WORDS[:10] + b"\n" + _WORDS[11:]
+
+
+def _mixed(codes: np.ndarray) -> np.ndarray:
+    codes = (codes ^ codes >> np.uint64(31)) * np.uint64(0x94D049BB133111EB)
+    return codes ^ codes >> np.uint64(29)
 
 
-def line_tokens(text: str | None) -> list[tuple[int, np.ndarray]]:
-    """Number and tokens of each line that has any."""
-    out = []
-    for number, line in enumerate(tx.encode(text).split(b"\n")):
-        codes = tx.word_codes(line.translate(_WORDS).split())
-        if len(codes):
-            out.append((number, tx.shingle_codes(codes, SHINGLE_WORDS)))
-    return out
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
 
 
-def _rarity_slot(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
+class Lines(NamedTuple):
+    """Lines with words of some texts: text, number and size of each, and all their tokens in one row."""
 
+    text: np.ndarray
+    number: np.ndarray
+    size: np.ndarray
+    tokens: np.ndarray
 
-def token_counts(docs: DataFrame) -> np.ndarray:
-    """Occurrences of all shingles of the corpus, in a table of a fixed size.
+    @property
+    def nodes(self) -> np.ndarray:
+        """One number for each set of tokens."""
+        sums = np.add.reduceat(_mixed(self.tokens), _starts(self.size)) if len(self.size) else self.tokens
+        return _mixed(sums + self.size.astype(np.uint64)).view(np.int64)
 
-    They only order the tokens, so shingles across a line's end may count as well.
+
+def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted: list | None = None):
+    """Yield the :class:`Lines` of texts, each with its distinct tokens, rare ones first.
+
+    ``order`` ranks the slots of tokens by their number; without it, tokens come in the order of their
+    codes.  ``wanted`` lists the line numbers that are asked for in each text.
+    """
+    held, size = [], 0
+    for text, content in enumerate(texts):
+        lines = tx.encode(content).translate(_LINE_WORDS).split(b"\n")
+        for number in range(len(lines)) if wanted is None else wanted[text]:
+            words = lines[number].split()
+            if words:
+                held.append((text, number, words))
+                size += len(words)
+                if size > AT_ONCE:
+                    yield _tokens(held, order)
+                    held, size = [], 0
+    yield _tokens(held, order)
+
+
+def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None) -> Lines:
+    sizes = np.array([len(words) for *_, words in held], np.int64)
+    text, number = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
+    codes = tx.word_codes(list(chain.from_iterable(words for *_, words in held)))
+    runs = np.maximum(sizes - SHINGLE_WORDS + 1, 1)
+    line = np.repeat(np.arange(len(held)), runs)
+    at = np.arange(len(line)) + np.repeat(_starts(sizes) - _starts(runs), runs)
+    tokens = np.zeros(len(line), np.uint64)
+    for k in range(SHINGLE_WORDS):  # a line of fewer words is one token
+        inside = slice(None) if k == 0 else np.flatnonzero(sizes[line] > k)
+        tokens[inside] = _mixed(tokens[inside] + codes[at[inside] + k] + np.uint64(1))
+    slot = tokens >> np.uint64(64 - RARITY_BITS)
+    if order is not None:
+        slot = order[slot.astype(np.int64)]
+    # Line, rank of the slot and further bits of the token, in one number that sorts fast.
+    place = (line.astype(np.uint64) << np.uint64(44)) | (slot << np.uint64(24)) | (tokens >> np.uint64(40 - RARITY_BITS) & np.uint64(0xFFFFFF))
+    sort = np.argsort(place, kind="stable")
+    line, tokens = line[sort], tokens[sort]
+    kept = np.r_[True, (tokens[1:] != tokens[:-1]) | (line[1:] != line[:-1])][:len(line)]
+    return Lines(text, number, np.bincount(line[kept], minlength=len(held)), tokens[kept])
+
+
+def rarity_order(docs: DataFrame) -> np.ndarray:
+    """The rank of each slot of tokens by its occurrences in the whole corpus, rare ones first.
+
+    The table has a fixed size.  It only orders the tokens.
     """
     width = 1 << SLICE_BITS
 
     def count(batches):
         found = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                codes = tx.word_codes(tx.encode(text.as_py()).translate(_WORDS).split())
-                np.add.at(found, _rarity_slot(tx.window_codes(codes, SHINGLE_WORDS)), 1)
+            for lines in line_tokens(batch["text"].to_pylist()):
+                found += np.bincount((lines.tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(found))
         parts = [p.tobytes() for p in found.reshape(-1, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                          names=["slice", "counts"])
@@ -69,46 +128,43 @@ def token_counts(docs: DataFrame) -> np.ndarray:
 
     schema = "slice int, counts binary"
     rows = docs.select("text").mapInArrow(count, schema).groupBy("slice").applyInPandas(add, schema).collect()
-    parts = [np.frombuffer(r["counts"], np.int64) for r in sorted(rows)]
-    return np.concatenate(parts) if parts else np.zeros(1 << RARITY_BITS, np.int64)
+    counts = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows)] or [np.zeros(1 << RARITY_BITS, np.int64)])
+    order = np.empty(len(counts), np.uint64)
+    order[np.argsort(counts, kind="stable")] = np.arange(len(counts), dtype=np.uint64)
+    return order
 
 
-def read_lines(docs: DataFrame, counts: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per line with words: its place, a hash of its tokens, and the first tokens."""
-    shipped = docs.sparkSession.sparkContext.broadcast(counts)
+def read_lines(docs: DataFrame, order: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per line with words: its place, a number for its tokens, and the first tokens."""
+    shipped = docs.sparkSession.sparkContext.broadcast(order)
 
     def read(batches):
         for batch in batches:
-            at, numbers, nodes, sizes, prefixes, lengths = [], [], [], [], [], [0]
-            for row, text in enumerate(batch["text"]):
-                for number, tokens in line_tokens(text.as_py()):
-                    n = len(tokens)
-                    first = n - int(np.ceil(threshold * n - 1e-9)) + 1
-                    order = np.lexsort((tokens, shipped.value[_rarity_slot(tokens)]))[:first]
-                    at.append(row), numbers.append(number), nodes.append(node_of(tokens)), sizes.append(n)
-                    prefixes.append(tokens[order]), lengths.append(first)
-            prefix = pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(
-                np.concatenate([np.zeros(0, np.uint64), *prefixes]).view(np.int64)))
-            at = pa.array(at, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(at), batch["text_hash"].take(at), pa.array(numbers, pa.int32()),
-                 pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), prefix],
-                names=["doc_id", "text_hash", "line", "node", "size", "prefix"])
+            for lines in line_tokens(batch["text"].to_pylist(), shipped.value):
+                first = lines.size - np.ceil(threshold * lines.size - 1e-9).astype(np.int64) + 1
+                within = np.arange(first.sum()) + np.repeat(_starts(lines.size) - _starts(first), first)
+                prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)], pa.int32()),
+                                                  pa.array(lines.tokens[within].view(np.int64)))
+                at = pa.array(lines.text)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(at), batch["text_hash"].take(at), pa.array(lines.number, pa.int32()),
+                     pa.array(lines.nodes), pa.array(lines.size, pa.int32()), prefix],
+                    names=["doc_id", "text_hash", "line", "node", "size", "prefix"])
 
     return docs.select("doc_id", "text_hash", "text").mapInArrow(
         read, f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, line int, node long, size int, prefix array<long>")
 
 
 def full_tokens(docs: DataFrame) -> DataFrame:
-    """All lines' tokens: ``node`` and ``tokens``."""
+    """All tokens of the lines that the column ``lines`` asks for: ``node`` and ``tokens``."""
     def read(batches):
         for batch in batches:
-            lines = [tokens for text in batch["text"] for _, tokens in line_tokens(text.as_py())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([node_of(t) for t in lines], pa.int64()), pa.array([t.tobytes() for t in lines], pa.binary())],
-                names=["node", "tokens"])
+            for lines in line_tokens(batch["text"].to_pylist(), None, batch["lines"].to_pylist()):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lines.nodes), pa.array([t.tobytes() for t in np.split(lines.tokens, np.cumsum(lines.size)[:-1])]
+                                                     if len(lines.size) else [], pa.binary())], names=["node", "tokens"])
 
-    return docs.select("text").mapInArrow(read, "node long, tokens binary")
+    return docs.select("text", "lines").mapInArrow(read, "node long, tokens binary")
 
 
 def later_matches(rows: pd.DataFrame, threshold: float) -> list[int]:
@@ -149,11 +205,14 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Documents (``doc_id``, ``text``) that lose nothing have no row.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    lines = materialize(read_lines(docs, token_counts(docs), threshold), "lines")
+    lines = materialize(read_lines(docs, rarity_order(docs), threshold), "lines")
     place = F.struct("doc_id", "text_hash", "line")
     tokens = lines.select("node", "size", F.posexplode("prefix").alias("place", "token"))
-    shared = (tokens.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"))
-              .where("a < b").select("token"))
+    # Tokens in exactly the same lines ask for the same comparisons, so the first of them does for all.
+    some = F.shiftright(F.xxhash64("node"), 32)
+    shared = (tokens.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.sum(some).alias("all"),
+                                          F.count(F.lit(1)).alias("n"), F.min("place").alias("place")).where("a < b")
+              .groupBy("a", "b", "all", "n").agg(F.min(F.struct("place", "token")).alias("first")).select("first.token"))
     shared = materialize(shared, "shared-tokens")
     few = shared.count() <= BROADCAST_ROWS
     members = materialize(tokens.join(F.broadcast(shared) if few else shared, "token").distinct(), "members")
@@ -161,9 +220,10 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     wanted = members.select("node").distinct()
     firsts = lines.join(wanted, "node").groupBy("node").agg(F.min(place).alias("first")).select("node", "first.*")
     firsts = materialize(firsts, "first-lines")
-    hashes = firsts.select("text_hash").distinct()
+    asked = firsts.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_set("line").alias("lines"))
     few = firsts.count() <= BROADCAST_ROWS
-    full = full_tokens(docs.join(F.broadcast(hashes) if few else hashes, "text_hash").dropDuplicates(["text_hash"]))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    full = full_tokens(docs.join(F.broadcast(asked) if few else asked, same))
     full = firsts.join(full.dropDuplicates(["node"]), "node")
 
     sizes = members.groupBy("token").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
