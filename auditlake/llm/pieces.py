@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from math import inf
 from typing import NamedTuple
 
@@ -35,7 +36,6 @@ from ..functions.shipping import ship_by_value
 SPACE = "▁"
 #: Words after which a worker's memory is put aside for a new one, and the longest such word.
 MOST_WORDS, LONGEST_WORD = 400_000, 60
-_WORD = re.compile(f"{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 
 
 class Vocabulary(NamedTuple):
@@ -71,10 +71,18 @@ class Transducer(dict):
         super().__init__()
         self.ids, self.ranks, self.first_byte = vocabulary
         self.before: dict[str, bytes] = {}
-        self.costless: dict[tuple[str, str], bool] = {}
+        #: For each piece, those that may follow it with their ids' bytes; no bytes if they may not.
+        self.after: defaultdict[str, dict[str, bytes]] = defaultdict(dict)
         self.formed: dict[str, tuple[list, list] | None] = {}
         self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
-        self.longest = max(map(len, self.ids))
+        #: The longest piece that begins with the same three characters.
+        self.reach: dict[str, int] = {}
+        for piece in self.ids:
+            self.reach[piece[:3]] = max(self.reach.get(piece[:3], 2), len(piece))
+        # A word ends where a character follows that no piece joins to its last one.
+        joined = {a for piece in self.ids for a, b in zip(piece, piece[1:]) if re.match(r"\w\W", a + b)}
+        letter = f"[^\\W{re.escape(''.join(joined))}]"
+        self.words = re.compile(f"{SPACE}*{letter}+(?!\\w)|{SPACE}+[^{SPACE}\\n]*|[^{SPACE}\\n]+|\\n")
 
     def edges(self, piece: str) -> tuple[list, list] | None:
         """The first and last parts of a piece while it is merged from characters.
@@ -103,83 +111,69 @@ class Transducer(dict):
         It does unless some merge across their border comes before both parts
         beside the border are taken up on their own side.
         """
-        known = self.costless.get((before, piece))
-        if known is None:
-            if len(self.costless) > 4 * MOST_WORDS:
-                self.costless.clear()
-            known = self.edges(piece) is not None
-            if known and before:
-                lasts, firsts = self.edges(before)[1], self.edges(piece)[0]
-                i = j = 0
-                while known and i < len(lasts) and j < len(firsts):
-                    (left, left_rank), (right, right_rank) = lasts[i], firsts[j]
-                    across = self.ranks.get(left + right, inf)
-                    known = across == inf or across >= left_rank or across > right_rank
-                    i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
-            self.costless[before, piece] = known
+        known = self.edges(piece) is not None
+        if known and before:
+            lasts, firsts = self.edges(before)[1], self.edges(piece)[0]
+            i = j = 0
+            while known and i < len(lasts) and j < len(firsts):
+                (left, left_rank), (right, right_rank) = lasts[i], firsts[j]
+                across = self.ranks.get(left + right, inf)
+                known = across == inf or across >= left_rank or across > right_rank
+                i, j = (i + 1, j) if left_rank <= right_rank else (i, j + 1)
         return known
 
-    def arcs(self, word: str, at: int) -> list[str]:
-        """Pieces of ``word`` that begin at ``at``, the longest last; "" for bytes."""
-        ends = range(at + 1, min(len(word), at + self.longest) + 1)
-        return [word[at:end] for end in ends if word[at:end] in self.ids] if word[at] in self.ids else [""]
-
-    def straight_path(self, word: str) -> bytes | None:
-        """The path that takes the longest arc of finite cost each time, if it gets through."""
-        codes, costless, size = self.codes, self.costless, len(word)
-        at, before, out = 0, "", []
-        while at < size:
-            for end in range(min(size, at + self.longest), at, -1):
-                piece = word[at:end]
-                if piece in codes and (costless.get((before, piece)) or self.may_follow(before, piece)):
-                    break
-            else:
-                return None
-            out.append(codes[piece])
-            at, before = end, piece
-        return b"".join(out)
-
     def shortest_path(self, word: str) -> bytes:
         """The 32-bit ids on the path of finite cost through the lattice of ``word``.
 
-        Arcs of infinite cost are never entered, and as merging a beginning of the
-        word has one result, each place is reached in one way only.
+        Arcs of infinite cost are never entered, and the longest arc is tried first.  A
+        character that no piece has is left by an arc to its bytes.
         """
-        size, path, places, reached = len(word), [""], [0], {0}
-        open_arcs = [self.arcs(word, 0)]
-        while places[-1] < size:
-            arcs, before = open_arcs[-1], path[-1]
-            while arcs:
-                piece = arcs.pop()
-                at = places[-1] + (len(piece) or 1)
-                if at not in reached and (not piece or self.may_follow(before, piece)):
+        codes, reach, size = self.codes, self.reach, len(word)
+        at, before, path, taken = 0, "", [], []
+        end = min(size, reach.get(word[:3], 2))
+        while at < size:
+            after = self.after[before]
+            while end > at:
+                piece = word[at:end]
+                code = after.get(piece)
+                if code is None and piece in codes:
+                    code = after[piece] = codes[piece] if self.may_follow(before, piece) else b""
+                if code:
+                    path.append(code)
                     break
-            else:
-                open_arcs.pop(), path.pop(), places.pop()
+                if code is None and end == at + 1:
+                    path.append(self.byte_codes(piece))
+                    piece = ""
+                    break
+                end -= 1
+            else:  # no arc leads on from here: take back the last one
+                at, end, before = taken.pop()
+                path.pop()
+                end -= 1
                 continue
-            reached.add(at)
-            path.append(piece)
-            places.append(at)
-            if at < size:
-                open_arcs.append(self.arcs(word, at))
-        return b"".join(self.codes[p] if p else self.byte_codes(word[at]) for p, at in zip(path[1:], places))
+            taken.append((at, end, before))
+            at, before = end, piece
+            end = min(size, at + reach.get(word[at:at + 3], 2))
+        return b"".join(path)
 
     def byte_codes(self, char: str) -> bytes:
         return np.array([self.first_byte + b for b in char.encode("utf-8", "surrogatepass")], np.int32).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        found = self.before.get(word) or self.straight_path(word) or self.shortest_path(word)
+        found = self.before.get(word) or self.shortest_path(word)
         if len(word) <= LONGEST_WORD:
             if len(self) >= MOST_WORDS:
                 self.before = dict(self)
                 self.clear()
+                if sum(map(len, self.after.values())) > 4 * MOST_WORDS:
+                    self.after.clear()
             self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        return b"".join(map(self.__getitem__, _WORD.findall(SPACE + text.replace(" ", SPACE))))
+        return b"".join(map(self.__getitem__, self.words.findall(SPACE + text.replace(" ", SPACE))))
 
     def output_bytes(self) -> list[bytes]:
         """What each id writes when the transducer runs backwards."""
@@ -224,10 +218,10 @@ def piece_text(spark: SparkSession, ids: str | Column, vocabulary: Vocabulary) -
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        write = shipped.value.__getitem__
-        return pa.array([None if r.as_py() is None else
-                         b"".join(map(write, r.values.to_pylist()))[1:].decode("utf-8", "replace") for r in rows],
-                        pa.string())
+        write, flat = shipped.value.__getitem__, rows.values.to_numpy().tolist()
+        ends, missing = rows.offsets.to_numpy().tolist(), rows.is_null().to_numpy(zero_copy_only=False)
+        return pa.array([None if null else b"".join(map(write, flat[a:b]))[1:].decode("utf-8", "replace")
+                         for null, a, b in zip(missing, ends, ends[1:])], pa.string())
 
     return decode(ids)
 
