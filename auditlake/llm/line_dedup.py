@@ -62,11 +62,12 @@ class Lines(NamedTuple):
         return _mixed(sums + self.size.astype(np.uint64)).view(np.int64)
 
 
-def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted: list | None = None):
+def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted: list | None = None, distinct: bool = True):
     """Yield the :class:`Lines` of texts, each with its distinct tokens, rare ones first.
 
     ``order`` ranks the slots of tokens by their number; without it, tokens come in the order of their
-    codes.  ``wanted`` lists the line numbers that are asked for in each text.
+    codes.  ``wanted`` lists the line numbers that are asked for in each text.  Without ``distinct``,
+    tokens come as they stand in the text.
     """
     held, size = [], 0
     for text, content in enumerate(texts):
@@ -77,12 +78,12 @@ def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted
                 held.append((text, number, words))
                 size += len(words)
                 if size > AT_ONCE:
-                    yield _tokens(held, order)
+                    yield _tokens(held, order, distinct)
                     held, size = [], 0
-    yield _tokens(held, order)
+    yield _tokens(held, order, distinct)
 
 
-def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None) -> Lines:
+def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None, distinct: bool) -> Lines:
     sizes = np.array([len(words) for *_, words in held], np.int64)
     text, number = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
     codes = tx.word_codes(list(chain.from_iterable(words for *_, words in held)))
@@ -93,6 +94,8 @@ def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None)
     for k in range(SHINGLE_WORDS):  # a line of fewer words is one token
         inside = slice(None) if k == 0 else np.flatnonzero(sizes[line] > k)
         tokens[inside] = _mixed(tokens[inside] + codes[at[inside] + k] + np.uint64(1))
+    if not distinct:
+        return Lines(text, number, runs, tokens)
     slot = tokens >> np.uint64(64 - RARITY_BITS)
     if order is not None:
         slot = order[slot.astype(np.int64)]
@@ -114,7 +117,7 @@ def rarity_order(docs: DataFrame) -> np.ndarray:
     def count(batches):
         found = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            for lines in line_tokens(batch["text"].to_pylist()):
+            for lines in line_tokens(batch["text"].to_pylist(), distinct=False):
                 found += np.bincount((lines.tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(found))
         parts = [p.tobytes() for p in found.reshape(-1, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
