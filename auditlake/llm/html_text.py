@@ -25,15 +25,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.shipping import ship_by_value
+from ..session import materialize
+from .labels import BROADCAST_ROWS
 
 #: Elements whose whole content is never article text.
 SKIPPED = frozenset("script style noscript template nav header footer aside form button select "
                     "textarea iframe svg head title menu dialog".split())
-#: Class or id words that mark an element as page furniture.
+#: Words of class names and ids that mark an element as page furniture, and words that may stand beside them.
+#: Any other word beside them speaks of something else, as in ``with-sidebar`` or ``share-price``.
 FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
-    r"login|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|"
-    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|"
+    r"login|menu|modal|nav(?:bar|igation)?|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|"
+    r"share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget", re.I)
+BESIDE = frozenset("site page main top bottom left right global primary secondary list box bar wrapper wrap container "
+                   "section area block button buttons link links form inner slot item items group row panel icons posts".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr br".split())
@@ -54,6 +59,15 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*
 _MARK = re.compile(r"""(?<![^\s"'/])(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 
 
+def is_furniture(names: str) -> bool:
+    """Whether one of an element's class names or ids marks it as page furniture."""
+    for name in names.split():
+        words = [w for w in re.split(r"[-_\d]+", name.lower()) if w and w not in BESIDE]
+        if words and all(map(FURNITURE.fullmatch, words)):
+            return True
+    return False
+
+
 class Page(NamedTuple):
     """Text blocks of a page and the containers they lie in; container 0 is the page."""
 
@@ -115,7 +129,7 @@ def parse_page(html: str | None) -> Page:
         above, skipped = stack[-1][1:]
         marks = {k.lower(): a or b or c for k, a, b, c in _MARK.findall(attrs)} if attrs else {}
         skipped = (skipped or tag in SKIPPED or "hidden" in marks or marks.get("role", "").lower() in ROLES
-                   or tag not in ("body", "html") and any(FURNITURE.search(marks.get(k, "")) for k in ("class", "id")))
+                   or tag not in ("body", "html") and any(is_furniture(marks.get(k, "")) for k in ("class", "id")))
         if tag in CONTAINERS and not skipped:
             classes = "".join(f".{c}" for c in sorted(re.sub(r"\d+", "", marks.get("class", "")).split()))
             page.paths.append(f"{page.paths[above]}/{tag}{classes}")
@@ -154,21 +168,24 @@ def text_below(page: Page, path: str) -> str:
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning container path of each ``host``, in ``path``."""
+    """The winning container path of each ``__host``, in ``__path``."""
     @F.pandas_udf("string")
     def vote(html: pd.Series) -> pd.Series:
         return html.map(lambda h: best_path(parse_page(h)), na_action=None)
 
-    votes = (pages.select("host", vote("html").alias("path")).where("path != ''")
-             .groupBy("host", "path").count())
-    order = Window.partitionBy("host").orderBy(F.desc("count"), "path")
-    return votes.withColumn("__n", F.row_number().over(order)).where("__n = 1").select("host", "path")
+    votes = (pages.select("__host", vote("html").alias("__path")).where("__path != ''")
+             .groupBy("__host", "__path").count())
+    order = Window.partitionBy("__host").orderBy(F.desc("count"), "__path")
+    return votes.withColumn("__n", F.row_number().over(order)).where("__n = 1").select("__host", "__path")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``pages`` (``url``, ``html``) with their main text in ``text`` (replaced if there)."""
+    """``pages`` (``url``, ``html``) with their main text in ``text`` (replaced if there).
+
+    An article's own ``header`` is left out like any other.
+    """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\s*[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-    pages = pages.withColumn("host", host)
+    pages = pages.withColumn("__host", host)
 
     @F.pandas_udf(T.StringType())
     def take(html: pd.Series, path: pd.Series) -> pd.Series:
@@ -181,8 +198,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             out.append((text_below(page, p) if p and not wider else "") or text_below(page, own))
         return pd.Series(out, dtype=object)
 
-    return (pages.join(host_paths(pages), "host", "left")
-            .withColumn("text", take("html", "path")))
+    paths = materialize(host_paths(pages), "host-paths")
+    paths = F.broadcast(paths) if paths.count() <= BROADCAST_ROWS else paths
+    return pages.join(paths, "__host", "left").withColumn("text", take("html", "__path")).drop("__host", "__path")
 
 
 ship_by_value(__name__)
