@@ -35,7 +35,9 @@ from ..functions.shipping import ship_by_value
 
 SPACE = "▁"
 #: Words after which a worker's memory is put aside for a new one, and the longest such word.
-MOST_WORDS, LONGEST_WORD = 400_000, 60
+MOST_WORDS, LONGEST_WORD = 200_000, 60
+#: Pairs of neighbouring pieces that a worker remembers.
+MOST_PAIRS = 1_000_000
 
 
 class Vocabulary(NamedTuple):
@@ -165,7 +167,7 @@ class Transducer(dict):
             if len(self) >= MOST_WORDS:
                 self.before = dict(self)
                 self.clear()
-                if sum(map(len, self.after.values())) > 4 * MOST_WORDS:
+                if sum(map(len, self.after.values())) > MOST_PAIRS:
                     self.after.clear()
             self[word] = found
         return found
@@ -202,12 +204,11 @@ def piece_ids(spark: SparkSession, text: str | Column, vocabulary: Vocabulary) -
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        machine = _machine(shipped)
-        found = [machine.encode(t) if t is not None else None for t in texts.to_pylist()]
-        sizes = np.array([len(f or b"") // 4 for f in found], np.int32)
-        offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-        ids = pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32))
-        return pa.ListArray.from_arrays(offsets, ids, mask=pa.array([f is None for f in found]))
+        machine, ids, ends = _machine(shipped), bytearray(), [0]
+        for text in texts:
+            ids += machine.encode(text.as_py() or "")
+            ends.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, np.int32)), mask=texts.is_null())
 
     return encode(text)
 
