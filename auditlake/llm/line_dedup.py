@@ -62,12 +62,11 @@ class Lines(NamedTuple):
         return _mixed(sums + self.size.astype(np.uint64)).view(np.int64)
 
 
-def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted: list | None = None, distinct: bool = True):
+def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted: list | None = None):
     """Yield the :class:`Lines` of texts, each with its distinct tokens, rare ones first.
 
     ``order`` ranks the slots of tokens by their number; without it, tokens come in the order of their
-    codes.  ``wanted`` lists the line numbers that are asked for in each text.  Without ``distinct``,
-    tokens come as they stand in the text.
+    codes.  ``wanted`` lists the line numbers that are asked for in each text.
     """
     held, size = [], 0
     for text, content in enumerate(texts):
@@ -78,24 +77,34 @@ def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted
                 held.append((text, number, words))
                 size += len(words)
                 if size > AT_ONCE:
-                    yield _tokens(held, order, distinct)
+                    yield _tokens(held, order)
                     held, size = [], 0
-    yield _tokens(held, order, distinct)
+    yield _tokens(held, order)
 
 
-def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None, distinct: bool) -> Lines:
+def _runs(codes: np.ndarray):
+    """Yield the tokens of one word, two and so on from each word, up to whole shingles."""
+    padded, tokens = np.r_[codes, np.zeros(SHINGLE_WORDS, np.uint64)] + np.uint64(1), np.zeros(len(codes), np.uint64)
+    for k in range(SHINGLE_WORDS):
+        tokens = _mixed(tokens + padded[k:k + len(codes)])
+        yield tokens
+
+
+def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None) -> Lines:
     sizes = np.array([len(words) for *_, words in held], np.int64)
     text, number = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
     codes = tx.word_codes(list(chain.from_iterable(words for *_, words in held)))
     runs = np.maximum(sizes - SHINGLE_WORDS + 1, 1)
     line = np.repeat(np.arange(len(held)), runs)
     at = np.arange(len(line)) + np.repeat(_starts(sizes) - _starts(runs), runs)
-    tokens = np.zeros(len(line), np.uint64)
-    for k in range(SHINGLE_WORDS):  # a line of fewer words is one token
-        inside = slice(None) if k == 0 else np.flatnonzero(sizes[line] > k)
-        tokens[inside] = _mixed(tokens[inside] + codes[at[inside] + k] + np.uint64(1))
-    if not distinct:
-        return Lines(text, number, runs, tokens)
+    short = []  # a line of fewer words than a shingle is one token
+    for words, whole in enumerate(_runs(codes), 1):
+        if words < SHINGLE_WORDS:
+            few = np.flatnonzero(sizes == words)
+            short.append((_starts(runs)[few], whole[_starts(sizes)[few]]))
+    tokens = whole[at] if len(at) else np.zeros(0, np.uint64)
+    for where, token in short:
+        tokens[where] = token
     slot = tokens >> np.uint64(64 - RARITY_BITS)
     if order is not None:
         slot = order[slot.astype(np.int64)]
@@ -110,15 +119,20 @@ def _tokens(held: list[tuple[int, int, list[bytes]]], order: np.ndarray | None,
 def rarity_order(docs: DataFrame) -> np.ndarray:
     """The rank of each slot of tokens by its occurrences in the whole corpus, rare ones first.
 
-    The table has a fixed size.  It only orders the tokens.
+    The table has a fixed size.  It only orders the tokens, so shingles across a line's end may count as well.
     """
     width = 1 << SLICE_BITS
 
     def count(batches):
         found = np.zeros(1 << RARITY_BITS, np.int64)
         for batch in batches:
-            for lines in line_tokens(batch["text"].to_pylist(), distinct=False):
-                found += np.bincount((lines.tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(found))
+            words: list[bytes] = []
+            for k, text in enumerate(batch["text"], 1):
+                words += tx.encode(text.as_py()).translate(_WORDS).split()
+                if len(words) > AT_ONCE or k == len(batch["text"]):
+                    *_, tokens = _runs(tx.word_codes(words))
+                    found += np.bincount((tokens >> np.uint64(64 - RARITY_BITS)).astype(np.int64), minlength=len(found))
+                    words = []
         parts = [p.tobytes() for p in found.reshape(-1, width)]
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary())],
                                          names=["slice", "counts"])
@@ -212,7 +226,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     place = F.struct("doc_id", "text_hash", "line")
     tokens = lines.select("node", "size", F.posexplode("prefix").alias("place", "token"))
     # Tokens in exactly the same lines ask for the same comparisons, so the first of them does for all.
-    some = F.shiftright(F.xxhash64("node"), 32)
+    some = F.shiftright("node", 32)
     shared = (tokens.groupBy("token").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.sum(some).alias("all"),
                                           F.count(F.lit(1)).alias("n"), F.min("place").alias("place")).where("a < b")
               .groupBy("a", "b", "all", "n").agg(F.min(F.struct("place", "token")).alias("first")).select("first.token"))
