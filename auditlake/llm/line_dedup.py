@@ -15,6 +15,7 @@ same id and text, each counts as the same document.  Null ids come first.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import chain
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ from .near_copies import _WORDS, BLOCK, GROUP_ROWS, SHINGLE_WORDS, THRESHOLD
 #: Slots of tokens that are counted together, and the part of them that one row holds.
 RARITY_BITS, SLICE_BITS = 20, 16
 #: Words whose lines are read at once.
-AT_ONCE = 500_000
+AT_ONCE = 100_000
 
 _LINE_WORDS = _WORDS[:10] + b"\n" + _WORDS[11:]
 
@@ -62,7 +63,7 @@ class Lines(NamedTuple):
         return _mixed(sums + self.size.astype(np.uint64)).view(np.int64)
 
 
-def line_tokens(texts: list[str | None], order: np.ndarray | None = None, wanted: list | None = None):
+def line_tokens(texts: Iterable[str | None], order: np.ndarray | None = None, wanted: list | None = None):
     """Yield the :class:`Lines` of texts, each with its distinct tokens, rare ones first.
 
     ``order`` ranks the slots of tokens by their number; without it, tokens come in the order of their
@@ -157,7 +158,7 @@ def read_lines(docs: DataFrame, order: np.ndarray, threshold: float = THRESHOLD)
 
     def read(batches):
         for batch in batches:
-            for lines in line_tokens(batch["text"].to_pylist(), shipped.value):
+            for lines in line_tokens(map(pa.Scalar.as_py, batch["text"]), shipped.value):
                 first = lines.size - np.ceil(threshold * lines.size - 1e-9).astype(np.int64) + 1
                 within = np.arange(first.sum()) + np.repeat(_starts(lines.size) - _starts(first), first)
                 prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)], pa.int32()),
@@ -176,7 +177,7 @@ def full_tokens(docs: DataFrame) -> DataFrame:
     """All tokens of the lines that the column ``lines`` asks for: ``node`` and ``tokens``."""
     def read(batches):
         for batch in batches:
-            for lines in line_tokens(batch["text"].to_pylist(), None, batch["lines"].to_pylist()):
+            for lines in line_tokens(map(pa.Scalar.as_py, batch["text"]), None, batch["lines"].to_pylist()):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lines.nodes), pa.array([t.tobytes() for t in np.split(lines.tokens, np.cumsum(lines.size)[:-1])]
                                                      if len(lines.size) else [], pa.binary())], names=["node", "tokens"])
