@@ -158,7 +158,7 @@ def read_lines(docs: DataFrame, order: np.ndarray, threshold: float = THRESHOLD)
 
     def read(batches):
         for batch in batches:
-            for lines in line_tokens(map(pa.Scalar.as_py, batch["text"]), shipped.value):
+            for lines in line_tokens((t.as_py() for t in batch["text"]), shipped.value):
                 first = lines.size - np.ceil(threshold * lines.size - 1e-9).astype(np.int64) + 1
                 within = np.arange(first.sum()) + np.repeat(_starts(lines.size) - _starts(first), first)
                 prefix = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(first)], pa.int32()),
@@ -177,7 +177,7 @@ def full_tokens(docs: DataFrame) -> DataFrame:
     """All tokens of the lines that the column ``lines`` asks for: ``node`` and ``tokens``."""
     def read(batches):
         for batch in batches:
-            for lines in line_tokens(map(pa.Scalar.as_py, batch["text"]), None, batch["lines"].to_pylist()):
+            for lines in line_tokens((t.as_py() for t in batch["text"]), None, batch["lines"].to_pylist()):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(lines.nodes), pa.array([t.tobytes() for t in np.split(lines.tokens, np.cumsum(lines.size)[:-1])]
                                                      if len(lines.size) else [], pa.binary())], names=["node", "tokens"])
