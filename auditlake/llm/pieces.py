@@ -219,9 +219,9 @@ def piece_text(spark: SparkSession, ids: str | Column, vocabulary: Vocabulary) -
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        write, flat = shipped.value.__getitem__, rows.values.to_numpy().tolist()
+        write, flat = shipped.value.__getitem__, rows.values.to_numpy()
         ends, missing = rows.offsets.to_numpy().tolist(), rows.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([None if null else b"".join(map(write, flat[a:b]))[1:].decode("utf-8", "replace")
+        return pa.array([None if null else b"".join(map(write, flat[a:b].tolist()))[1:].decode("utf-8", "replace")
                          for null, a, b in zip(missing, ends, ends[1:])], pa.string())
 
     return decode(ids)
