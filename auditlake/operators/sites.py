@@ -5,8 +5,8 @@ site.  Training is full-batch gradient descent on the logistic loss:
 
 * every step is one Spark job: each task computes, with NumPy, the partial
   gradient sums of its rows per (configuration, site) under that site's
-  current weights; partials are summed per (configuration, site) by a grouped
-  aggregation, and only the small weight vectors return to the driver;
+  current weights; partials are summed per (configuration, site) on their way
+  to the driver.  The rows stay in memory as arrays from step to step;
 * a round runs ``local_epochs`` steps per site from the shared weights and
   then averages the site weights by sample count (federated averaging);
 * private training clips each row's gradient to L2 norm ``C`` before summing
@@ -22,15 +22,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
-import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from auditlake.functions.shipping import ship_by_value
 
+#: Rows that a task turns into arrays at once.
+BLOCK_ROWS = 4096
 RDP_ORDERS = [1.25, 1.5, 1.75, 2, 2.5, 3, 4, 5, 6, 8, 10, 12, 16, 20, 24, 32, 48, 64, 128, 256]
 
 
@@ -70,21 +72,33 @@ class Config:
     weights: dict = field(default_factory=dict)
 
 
-def _partials(batches, configs, dim):
+def row_blocks(rows: DataFrame, site_cols: list[str]) -> RDD:
+    """The rows as arrays of up to :data:`BLOCK_ROWS` rows, kept for all steps: features with a
+    constant 1, labels, and the site of each row per column."""
+    def stack(part):
+        while block := list(islice(part, BLOCK_ROWS)):
+            x = np.array([r["x"] for r in block], dtype=float)
+            yield (np.hstack([x, np.ones((len(x), 1))]), np.array([r["y"] for r in block], dtype=float),
+                   {c: np.array([r[c] for r in block], dtype=object) for c in site_cols})
+
+    return rows.select("x", "y", *site_cols).rdd.mapPartitions(stack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _add(one: dict, other: dict) -> dict:
+    for key, (n, g) in other.items():
+        held = one.get(key)
+        one[key] = (n, g) if held is None else (held[0] + n, held[1] + g)
+    return one
+
+
+def _partials(blocks, configs) -> dict:
     """Per (config, site): row count, gradient sum (clipped for private
     configs) of the logistic loss at that site's current weights."""
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        x = np.stack(pdf["x"].to_numpy()).astype(float)
-        xb = np.hstack([x, np.ones((len(x), 1))])
-        y = pdf["y"].to_numpy(dtype=float)
-        rows = []
+    out = {}
+    for xb, y, columns in blocks:
         for cfg in configs:
-            sites = pdf[cfg["site_col"]].to_numpy()
-            for site in np.unique(sites):
-                if site is None:
-                    continue
+            sites = columns[cfg["site_col"]]
+            for site in {s for s in sites if s is not None}:
                 mask = sites == site
                 w = np.asarray(cfg["weights"].get(str(site), cfg["weights"]["__global__"]))
                 z = xb[mask] @ w
@@ -93,31 +107,13 @@ def _partials(batches, configs, dim):
                 if cfg["clip"] is not None:
                     norms = np.linalg.norm(g, axis=1)
                     g = g * np.minimum(1.0, cfg["clip"] / np.maximum(norms, 1e-12))[:, None]
-                rows.append((cfg["name"], str(site), int(mask.sum()), g.sum(axis=0).tolist()))
-        if rows:
-            yield pd.DataFrame(rows, columns=["config", "site", "n", "g"])
-
+                _add(out, {(cfg["name"], str(site)): (int(mask.sum()), g.sum(axis=0))})
+    return out
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("config", T.StringType()), T.StructField("site", T.StringType()),
-    T.StructField("n", T.LongType()), T.StructField("g", T.ArrayType(T.DoubleType()))])
 
-
-def gradient_sums(rows: DataFrame, configs: list[dict], dim: int) -> dict:
+def gradient_sums(blocks: RDD, configs: list[dict]) -> dict:
     """One distributed pass: {(config, site): (n, gradient sum vector)}."""
-    cols = ["x", "y"] + sorted({c["site_col"] for c in configs})
-    partial = rows.select(*cols).mapInPandas(lambda it: _partials(it, configs, dim),
-                                             PARTIAL_SCHEMA)
-    summed = (partial.select("config", "site", "n", F.posexplode("g").alias("j", "v"))
-                     .groupBy("config", "site", "j").agg(F.sum("v").alias("v")))
-    counts = partial.groupBy("config", "site").agg(F.sum("n").alias("n"))
-    out = {}
-    n_by = {(r["config"], r["site"]): r["n"] for r in counts.collect()}
-    for r in summed.collect():
-        key = (r["config"], r["site"])
-        vec = out.setdefault(key, np.zeros(dim + 1))
-        vec[r["j"]] = r["v"]
-    return {k: (n_by[k], v) for k, v in out.items()}
+    return blocks.mapPartitions(lambda part: [_partials(part, configs)]).treeAggregate({}, _add, _add)
 
 
 def private_gradient_sum(rows: DataFrame, weights, group: str, clip: float, sigma: float,
@@ -129,9 +125,10 @@ def private_gradient_sum(rows: DataFrame, weights, group: str, clip: float, sigm
     a fixed seed reproduces the noise (tests only: it gives no privacy).
     """
     w = np.asarray(weights, dtype=float)
-    dim = len(w) - 1
     cfg = {"name": "sum", "site_col": group, "clip": clip, "weights": {"__global__": w.tolist()}}
-    sums = gradient_sums(rows, [cfg], dim)
+    blocks = row_blocks(rows, [group])
+    sums = gradient_sums(blocks, [cfg])
+    blocks.unpersist()
     rng = np.random.default_rng(seed)
     out = []
     for (_, site), (n, g) in sorted(sums.items()):
@@ -155,6 +152,7 @@ def train(rows: DataFrame, configs: list[Config], dim: int, local_epochs: int =
     for c in configs:
         steps = c.rounds * local_epochs
         c.sigma = calibrate_sigma(c.epsilon, c.delta, steps) if not math.isinf(c.epsilon) else 0.0
+    blocks = row_blocks(rows, sorted({c.site_col for c in configs}))
     for rnd in range(1, max_rounds + 1):
         active = [c for c in configs if c.rounds >= rnd]
         local = {c.name: {} for c in active}
@@ -166,7 +164,7 @@ def train(rows: DataFrame, configs: list[Config], dim: int, local_epochs: int =
                 payload.append({"name": c.name, "site_col": c.site_col,
                                 "clip": c.clip if not math.isinf(c.epsilon) else None,
                                 "weights": ws})
-            sums = gradient_sums(rows, payload, dim)
+            sums = gradient_sums(blocks, payload)
             for c in active:
                 for (name, site), (n, g) in sums.items():
                     if name != c.name:
@@ -185,6 +183,7 @@ def train(rows: DataFrame, configs: list[Config], dim: int, local_epochs: int =
                 glob[c.name] = sum(counts[s] * local[c.name][s] for s in counts) / total
         if on_round is not None:
             on_round(rnd, glob, active)
+    blocks.unpersist()
     return glob
 
 

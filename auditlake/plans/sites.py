@@ -86,22 +86,27 @@ def _evaluate(holdout: DataFrame, weights: dict) -> DataFrame:
     return auc.join(sites.log_loss_by_model(scores), "model")
 
 
+def _train_and_evaluate(table: DataFrame, cfg: sites.Config, local_epochs: int, seed: int | None) -> list[tuple]:
+    """(round, holdout loss, holdout AUC) of each round; the weights of all rounds score the holdout in one pass."""
+    rounds = {}
+
+    def keep(rnd, glob, active):
+        rounds[str(rnd)] = glob[cfg.name]
+
+    sites.train(table.filter(F.col("split") == "train"), [cfg], GRID * GRID, local_epochs, seed=seed, on_round=keep)
+    if not rounds:
+        return []
+    scored = _evaluate(table.filter(F.col("split") == "test"), rounds).collect()
+    return sorted((int(r["model"]), r["loss"], r["auc"]) for r in scored)
+
+
 def site_federated_training(spark: SparkSession, folder: str, rounds: int = ROUNDS,
                             local_epochs: int = 3, seed: int = 42) -> DataFrame:
     """Per-round holdout loss and AUC of federated averaging over the
     uniform shards."""
     table = training_table(spark, folder, seed=seed)
-    train = table.filter(F.col("split") == "train")
-    holdout = table.filter(F.col("split") == "test")
-    log = []
-
-    def on_round(rnd, glob, active):
-        ev = _evaluate(holdout, {c.name: glob[c.name] for c in active}).collect()
-        for r in ev:
-            log.append((rnd, r["model"], r["loss"], r["auc"]))
-
     cfg = sites.Config("federated", "uniform_shard", rounds)
-    sites.train(train, [cfg], GRID * GRID, local_epochs, seed=seed, on_round=on_round)
+    log = [(rnd, cfg.name, loss, auc) for rnd, loss, auc in _train_and_evaluate(table, cfg, local_epochs, seed)]
     return spark.createDataFrame(log, "round int, config string, holdout_loss double, "
                                       "holdout_auc double")
 
