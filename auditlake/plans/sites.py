@@ -128,18 +128,9 @@ def private_site_training(spark: SparkSession, folder: str, epsilon: float = 8.0
     ledger: the (epsilon, delta) spent after each round at the calibrated
     noise multiplier, composed over all steps so far."""
     table = training_table(spark, folder)
-    train = table.filter(F.col("split") == "train")
-    holdout = table.filter(F.col("split") == "test")
     cfg = sites.Config("private", "uniform_shard", rounds, epsilon, delta, clip)
-    log = []
-
-    def on_round(rnd, glob, active):
-        ev = _evaluate(holdout, {c.name: glob[c.name] for c in active}).collect()
-        for r in ev:
-            spent = sites.gaussian_epsilon(cfg.sigma, rnd * local_epochs, delta)
-            log.append((rnd, r["loss"], r["auc"], float(cfg.sigma), float(spent), delta))
-
-    sites.train(train, [cfg], GRID * GRID, local_epochs, seed=seed, on_round=on_round)
+    log = [(rnd, loss, auc, float(cfg.sigma), float(sites.gaussian_epsilon(cfg.sigma, rnd * local_epochs, delta)), delta)
+           for rnd, loss, auc in _train_and_evaluate(table, cfg, local_epochs, seed)]
     return spark.createDataFrame(log, "round int, holdout_loss double, holdout_auc double, "
                                       "noise_multiplier double, epsilon_spent double, "
                                       "delta double")

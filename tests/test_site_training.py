@@ -30,7 +30,7 @@ def test_training_runs_all_rounds_and_skews(spark, monkeypatch):
     assert sorted(sites.SKEW_SHARDS.values()) == [0.1, 0.5, 1.0]
 
 
-@pytest.mark.parametrize("job", ["site_federated_training"])
+@pytest.mark.parametrize("job", ["site_federated_training", "private_site_training"])
 def test_all_rounds_score_the_holdout_in_one_pass(spark, monkeypatch, job):
     # Made-up images: the first feature tells the label.
     rows = [("test" if k % 4 == 0 else "train", f"i{k}", k % 3 % 2, str(k % 2), [float(k % 3 % 2)] + [0.0] * 63)
