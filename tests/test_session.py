@@ -3,6 +3,7 @@
 import pytest
 
 from auditlake import session
+from auditlake.operators import encode
 from auditlake.plans import shop
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,3 +29,10 @@ def test_fact_table_is_joined_in_partitions_that_fit_the_tables(spark, monkeypat
     monkeypatch.setattr(shop, "staged_tables", plan)
     with pytest.raises(Planned, match="^40$"):
         shop.build_fact_table(spark, "")
+
+
+def test_label_codes_need_no_shuffle_of_the_coded_rows(spark):
+    rows = spark.createDataFrame([("b", 1), ("a", 2), (None, 3)], "state string, id int")
+    coded = encode.label_encode(rows, {"state": "code"})
+    assert "BroadcastHashJoin" in coded._jdf.queryExecution().sparkPlan().toString()
+    assert {r["id"]: r["code"] for r in coded.collect()} == {1: 1, 2: 0, 3: -1}
