@@ -95,7 +95,8 @@ BOOT_METRICS = ["auc", "ap", "sensitivity", "specificity", "ppv", "f1", "balance
 
 
 _SUMS = ["tp", "fp", "P", "N", "_pos_cum_neg", "_pos_neg", "_ap_num"]
-_CHUNK = 4096  # rows per weight matrix: 4096 x 1000 replicates x 8 bytes = 32 MB
+_CHUNK = 1024  # rows per weight matrix: 1024 x 1000 replicates x 8 bytes = 8 MB
+_TASK_ROWS = 100_000  # scored rows that a task holds, about
 
 
 def _weight_chunks(pdf: pd.DataFrame, n_boot: int):
@@ -199,7 +200,7 @@ def replicate_metrics(df: DataFrame, key: str, n_boot: int, seed: int = 42,
     Replicates that draw no rows of a model are absent for that model.
     """
     spark = df.sparkSession
-    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = int(partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), -(-df.count() // _TASK_ROWS)))
     ensure_checkpoint_dir(spark)
     rows = df.select("model", _key_hash(key, seed).alias("_kh"), F.col("y").cast("int"),
                      F.col("p").cast("double"), F.col("pred").cast("int"))

@@ -3,7 +3,7 @@
 import pytest
 
 from auditlake import session
-from auditlake.operators import encode
+from auditlake.operators import encode, resample
 from auditlake.plans import shop
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -36,3 +36,18 @@ def test_label_codes_need_no_shuffle_of_the_coded_rows(spark):
     coded = encode.label_encode(rows, {"state": "code"})
     assert "BroadcastHashJoin" in coded._jdf.queryExecution().sparkPlan().toString()
     assert {r["id"]: r["code"] for r in coded.collect()} == {1: 1, 2: 0, 3: -1}
+
+
+def test_scored_rows_are_resampled_in_pieces_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(resample, "_TASK_ROWS", 10)
+    rows = spark.range(400).selectExpr("id AS k", "'m' AS model", "int(id % 2) AS y", "id / 400 AS p", "int(id % 3 = 0) AS pred")
+
+    class Cut(Exception):
+        pass
+
+    def stop(self, n, *order):
+        raise Cut(n)
+
+    monkeypatch.setattr(type(rows), "repartitionByRange", stop)
+    with pytest.raises(Cut, match="^40$"):
+        resample.replicate_metrics(rows, "k", 5)
