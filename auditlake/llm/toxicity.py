@@ -1,9 +1,11 @@
 """Toxicity: one Kneser-Ney model of toxic text and one of ordinary text.
 
 The models' expressions are five-byte runs of lower-cased letters, so an insult is
-known by its stem in any inflection.  Each class discounts its own counts and fills
-them up from the counts of both classes together.  A rare expression thereby has
-nearly the same likelihood in both models and cancels out.  A text's score compares
+known by its stem in any inflection.  A run's likelihood is that of its first four
+bytes times that of the last one after them.  Each class discounts its own counts and
+fills them up from a model of both classes together, which backs off to continuation
+counts.  A rare expression thereby has nearly the same likelihood in both models and
+cancels out.  A text's score compares
 both log-likelihoods per run.  Differences below :data:`DEAD_ZONE` count as none:
 they come from a class's mix of languages and subjects, and would outweigh a few
 insults in a long text.
@@ -25,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.shipping import ship_by_value
@@ -92,16 +94,39 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return rows.groupBy("run").agg(F.sum("toxic").alias("toxic"), F.sum("plain").alias("plain"))
 
 
+def continuations(counts: DataFrame) -> DataFrame:
+    """``counts`` with the counts of each run's first four bytes, and ``next``: how likely its last byte follows them.
+
+    That probability is shared by both classes.  It is the interpolated Kneser-Ney one: discounted
+    counts, filled up by how many different bytes the run's last four stand after, among all that
+    share the three between.
+    """
+    context, inner, ending = (F.shiftright("run", 8), F.shiftright("run", 8).bitwiseAND(0xFFFFFF),
+                              F.col("run").bitwiseAND(0xFFFFFFFF))
+    kinds = lambda key: F.count(F.lit(1)).over(Window.partitionBy(key))
+    after = Window.partitionBy(context)
+    rows = counts.withColumn("continued", kinds(ending) / kinds(inner)).withColumns({
+        "toxic_context": F.sum("toxic").over(after), "plain_context": F.sum("plain").over(after), "kinds": kinds(context)})
+    return rows.withColumn("next", (F.greatest(F.col("toxic") + F.col("plain") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds")
+                                    * F.col("continued")) / (F.col("toxic_context") + F.col("plain_context")))
+
+
 def log_ratios(counts: DataFrame) -> Ratios:
-    """For each run, the toxic log-likelihood less the ordinary one."""
+    """For each run, the toxic log-likelihood less the ordinary one: of its first four bytes, and of its last one after them."""
     totals = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("toxic", "plain")]).first()
     total, n = max(sum(totals), 1), F.col("toxic") + F.col("plain")
 
-    def level(c: str):
-        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0))
-        return F.log((own + SHARED_WEIGHT) / (n * (totals[c] / total) + SHARED_WEIGHT))
+    def level(own, expected):
+        """A class's discounted count, filled up, against the one that both classes together let expect."""
+        return F.log((F.greatest(own - DISCOUNT, F.lit(0.0)) + SHARED_WEIGHT) / (expected + SHARED_WEIGHT))
+
+    def likelihood(c: str):
+        context = F.col(f"{c}_context")
+        return (level(context, (F.col("toxic_context") + F.col("plain_context")) * (totals[c] / total))
+                + level(F.col(c), context * F.col("next")))
 
-    ratio = level("toxic") - level("plain")
+    ratio = likelihood("toxic") - likelihood("plain")
+    counts = continuations(counts)
     rows = counts.select("run", n.alias("n"), (F.signum(ratio) * F.greatest(F.abs(ratio) - DEAD_ZONE, F.lit(0.0))).alias("value"))
     shipped, others = rows.where("value <> 0"), None
     if shipped.count() > SHIPPED_RUNS:
