@@ -3,7 +3,8 @@
 The store keeps every record that arrived and every version of an order's fact row, both
 only ever appended to and split into buckets by order.  Applying a batch looks up the
 records of the orders that it names, builds the fact rows of those orders alone, and
-writes the rows that differ from the current ones.  All other orders stay untouched.
+writes the rows that differ from the current ones.  All other orders stay untouched, and
+their records are read but not shuffled.
 
 The current table is therefore the same as one built from all records at once, whatever the
 order of the batches and wherever they are cut.  A batch that arrives twice changes nothing,
@@ -12,11 +13,12 @@ so a job that broke off can simply be repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auditlake.operators.commerce import MASTER_COLUMNS, build_master_unencoded, first_per_key
+from auditlake.operators.joins import likely_among
 from auditlake.sources.stage import ORDER_KEYED, distinct_rows, stage_orders
 from auditlake.sources.tables import SHOP_REQUIRED, require_columns
 
@@ -79,34 +81,34 @@ class FactStore:
         where = F.col("bucket").isin([r["bucket"] for r in arrived.select("bucket").distinct().collect()])
         touched = arrived.select("order_id").distinct()
 
-        new = self._build(records.where(where).join(touched, "order_id", "left_semi"))
-        old = self._current(where).join(touched, "order_id", "left_semi") if self._exists("facts") else new.limit(0)
+        # The likely orders may include a few that the batch doesn't name; the joins from `touched` leave those out.
+        likely = lambda part: likely_among(self._read(part).where(where), arrived, "order_id")
+        new = self._build(likely("records"))
+        old = self._current(likely("facts")) if self._exists("facts") else new.limit(0)
         now, before = F.struct(*(F.col(f"new.{c}") for c in MASTER_COLUMNS)), F.struct(*(F.col(f"old.{c}") for c in MASTER_COLUMNS))
-        change = (F.when(F.col("old.order_id").isNull(), "added").when(F.col("new.order_id").isNull(), "removed")
-                  .when(~now.eqNullSafe(before), "changed"))
-        changes = (new.alias("new").join(old.alias("old"), F.col("new.order_id") == F.col("old.order_id"), "full")
-                   .select(F.coalesce("new.order_id", "old.order_id").alias("order_id"),
-                           *(F.col(f"new.{c}") for c in MASTER_COLUMNS[1:]), change.alias("change"))
+        change = F.when(~now.eqNullSafe(before), F.when(F.col("old.order_id").isNull(), "added")
+                        .when(F.col("new.order_id").isNull(), "removed").otherwise("changed"))
+        changes = (touched.alias("named").join(new.alias("new"), F.col("named.order_id") == F.col("new.order_id"), "left")
+                   .join(old.alias("old"), F.col("named.order_id") == F.col("old.order_id"), "left")
+                   .select("named.order_id", *(F.col(f"new.{c}") for c in MASTER_COLUMNS[1:]), change.alias("change"))
                    .where("change is not null"))
         self._append(changes, "facts")
 
     def _build(self, records: DataFrame) -> DataFrame:
         """Fact rows of the orders whose records are all given."""
         part = lambda name: records.where(F.col(name).isNotNull()).select(f"{name}.*")
-        staged = {name: distinct_rows(part(name)) for name in ORDER_KEYED}
+        staged = {name: distinct_rows(part(name), "order_id") for name in ORDER_KEYED}
         staged["shop_orders"], _ = stage_orders(part("shop_orders"))
-        customers = self.lookups["shop_customers"]
-        asked = staged["shop_orders"].select("customer_id").distinct()
-        return build_master_unencoded(self.lookups | staged | {
-            "shop_customers": customers.join(asked, "customer_id", "left_semi")})
+        customers = likely_among(self.lookups["shop_customers"], part("shop_orders"), "customer_id")
+        return build_master_unencoded(self.lookups | staged | {"shop_customers": customers})
 
-    def _current(self, where: Column | str = "true") -> DataFrame:
-        latest = first_per_key(self._read("facts").where(where), "order_id", [F.col("version").desc()])
+    def _current(self, versions: DataFrame) -> DataFrame:
+        latest = first_per_key(versions, "order_id", [F.col("version").desc()])
         return latest.where("change <> 'removed'").select(*MASTER_COLUMNS)
 
     def facts(self) -> DataFrame:
         """The current fact table, one row per order."""
-        return self._current()
+        return self._current(self._read("facts"))
 
     def report(self) -> DataFrame:
         """Orders added, changed and removed by each batch, numbered from 1."""

@@ -98,3 +98,20 @@ def test_order_and_cut_of_the_batches_do_not_matter(spark, store):
             batch.setdefault(name, []).append(row)
         kept.apply(tables(spark, batch))
     assert current(kept) == all_at_once(spark, BATCHES)
+
+
+def test_records_of_other_orders_are_not_shuffled(spark, store, monkeypatch):
+    kept = store()
+    kept.apply(tables(spark, BATCHES[0]))
+    build, given = kept._build, []
+    monkeypatch.setattr(kept, "_build", lambda records: given.append(records) or build(records))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to be sent around
+    try:
+        kept.apply(tables(spark, BATCHES[1]))
+        plan = given[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortMergeJoin" not in plan
+    assert {r["order_id"] for r in given[0].collect()} == {"o0", "o1", "o3", "o9"}
+    assert current(kept) == all_at_once(spark, BATCHES[:2])
