@@ -35,7 +35,7 @@ from ..functions.shipping import ship_by_value
 
 SPACE = "▁"
 #: Words after which a worker's memory is put aside for a new one, and the longest such word.
-MOST_WORDS, LONGEST_WORD = 200_000, 60
+MOST_WORDS, LONGEST_WORD = 400_000, 60
 #: Pairs of neighbouring pieces that a worker remembers.
 MOST_PAIRS = 1_000_000
 
@@ -77,10 +77,13 @@ class Transducer(dict):
         self.after: defaultdict[str, dict[str, bytes]] = defaultdict(dict)
         self.formed: dict[str, tuple[list, list] | None] = {}
         self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
-        #: The longest piece that begins with the same three characters.
-        self.reach: dict[str, int] = {}
-        for piece in self.ids:
-            self.reach[piece[:3]] = max(self.reach.get(piece[:3], 2), len(piece))
+        #: Lengths that a piece may have, longest first, by the four characters that follow.
+        self.lengths: dict[str, tuple[int, ...]] = {}
+        for piece in sorted(self.ids, key=len, reverse=True):
+            self.lengths[piece[:4]] = self.lengths.get(piece[:4], ()) + (len(piece),)
+        for start, sizes in self.lengths.items():
+            shorter = [n for n in (3, 2, 1) if n < len(start) and (n == 1 or start[:n] in self.ids)]
+            self.lengths[start] = (*dict.fromkeys(sizes), *shorter)
         # A word ends where a character follows that no piece joins to its last one.
         joined = {a for piece in self.ids for a, b in zip(piece, piece[1:]) if re.match(r"\w\W", a + b)}
         letter = f"[^\\W{re.escape(''.join(joined))}]"
@@ -130,32 +133,29 @@ class Transducer(dict):
         Arcs of infinite cost are never entered, and the longest arc is tried first.  A
         character that no piece has is left by an arc to its bytes.
         """
-        codes, reach, size = self.codes, self.reach, len(word)
+        codes, lengths, size = self.codes, self.lengths, len(word)
         at, before, path, taken = 0, "", [], []
-        end = min(size, reach.get(word[:3], 2))
+        arcs = iter(lengths.get(word[:4], (3, 2, 1)))
         while at < size:
             after = self.after[before]
-            while end > at:
-                piece = word[at:end]
+            for length in arcs:
+                piece = word[at:at + length]
                 code = after.get(piece)
-                if code is None and piece in codes:
-                    code = after[piece] = codes[piece] if self.may_follow(before, piece) else b""
+                if code is None:
+                    if piece in codes:
+                        code = after[piece] = codes[piece] if self.may_follow(before, piece) else b""
+                    elif length == 1:
+                        code, piece = self.byte_codes(piece), ""
                 if code:
-                    path.append(code)
                     break
-                if code is None and end == at + 1:
-                    path.append(self.byte_codes(piece))
-                    piece = ""
-                    break
-                end -= 1
             else:  # no arc leads on from here: take back the last one
-                at, end, before = taken.pop()
+                at, before, arcs = taken.pop()
                 path.pop()
-                end -= 1
                 continue
-            taken.append((at, end, before))
-            at, before = end, piece
-            end = min(size, at + reach.get(word[at:at + 3], 2))
+            path.append(code)
+            taken.append((at, before, arcs))
+            at, before = at + length, piece
+            arcs = iter(lengths.get(word[at:at + 4], (3, 2, 1)))
         return b"".join(path)
 
     def byte_codes(self, char: str) -> bytes:
@@ -219,9 +219,11 @@ def piece_text(spark: SparkSession, ids: str | Column, vocabulary: Vocabulary) -
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        write, flat = shipped.value.__getitem__, rows.values.to_numpy()
-        ends, missing = rows.offsets.to_numpy().tolist(), rows.is_null().to_numpy(zero_copy_only=False)
-        return pa.array([None if null else b"".join(map(write, flat[a:b].tolist()))[1:].decode("utf-8", "replace")
+        # The bytes of all ids stand one after another, so a text is a slice of them.
+        written = pa.array(shipped.value, pa.large_binary()).take(rows.values)
+        starts, joined = np.frombuffer(written.buffers()[1], np.int64), memoryview(written.buffers()[2] or b"")
+        ends, missing = starts[rows.offsets.to_numpy()].tolist(), rows.is_null().to_numpy(zero_copy_only=False)
+        return pa.array([None if null else str(joined[a + 1:max(b, a + 1)], "utf-8", "replace")
                          for null, a, b in zip(missing, ends, ends[1:])], pa.string())
 
     return decode(ids)

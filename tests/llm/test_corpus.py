@@ -320,6 +320,27 @@ def test_pieces_equal_the_library_and_come_back(spark):
     assert [r["back"] for r in rows] == texts
 
 
+def test_only_lengths_of_pieces_are_tried():
+    machine, tried = pieces.Transducer(pieces.read_vocabulary(pieces.default_model())), []
+
+    class Arcs(dict):
+        def get(self, piece):
+            tried.append(piece)
+            return super().get(piece)
+
+    machine.after.default_factory = Arcs
+    word = "▁toontionearenationcountering"  # made up for the test
+    machine.shortest_path(word)
+    known = {(piece[:4], len(piece)) for piece in machine.ids}
+    assert all((s[:4], len(s)) in known for s in tried if len(s) > 3 and not word.endswith(s))
+
+
+def test_ids_of_only_empty_and_missing_texts_come_back(spark):
+    vocabulary = pieces.read_vocabulary(pieces.default_model())
+    rows = spark.createDataFrame([([],), (None,)], "ids array<int>").coalesce(1)
+    assert [r[0] for r in rows.select(pieces.piece_text(spark, "ids", vocabulary)).collect()] == ["", None]
+
+
 def test_fixed_folds_follow_the_key(spark):
     from zlib import crc32
 
